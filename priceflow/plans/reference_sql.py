@@ -362,6 +362,11 @@ SELECT code, name, symbol FROM (
 
 CURRENCY_SNAPSHOT_CSV_SQL = CURRENCY_REFRESH_SQL
 
+# Reading the landing folder back gives the landed rows unchanged.
+CHANGE_FILE_SCAN_SQL = """
+SELECT file_name, id, item, price, currency, created_at, updated_at, system_timestamp FROM price_changes
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "typed_changes": TYPED_CHANGES_SQL,
@@ -387,4 +392,5 @@ REFERENCE_SQL = {
     "currency_rejects": CURRENCY_REJECTS_SQL,
     "currency_refresh": CURRENCY_REFRESH_SQL,
     "currency_snapshot_csv": CURRENCY_SNAPSHOT_CSV_SQL,
+    "change_file_scan": CHANGE_FILE_SCAN_SQL,
 }
