@@ -55,6 +55,7 @@ from priceflow.operators.changes import (
 from priceflow.operators.checkpoints import to_micros
 from priceflow.operators.merge import DEFAULT_BROADCAST_ROWS, fits, upsert_newer
 from priceflow.schemas import CHANGE_COLUMNS, ITEM_COLUMNS
+from priceflow.session import materialize
 
 APPLIED, SKIPPED, FAILED, NOT_RUN = "applied", "skipped", "failed", "not_run"
 
@@ -98,6 +99,7 @@ _FOLD_OUT = StructType(
         StructField("file_name", StringType()),
         StructField("file_seq", IntegerType()),
         StructField("outcome", StringType()),
+        StructField("rows", LongType()),
         StructField("before_us", LongType()),
         StructField("after_us", LongType()),
     ]
@@ -114,17 +116,17 @@ def _fold(cp0: int, advance_from: str):
         out = []
         for r in pdf.itertuples(index=False):
             if stopped:
-                out.append((r.file_name, r.file_seq, NOT_RUN, None, None))
+                out.append((r.file_name, r.file_seq, NOT_RUN, r.rows, None, None))
                 continue
             max_u = None if pd.isna(r.max_u) else int(r.max_u)
             fail_at = None if pd.isna(r.fail_at) else int(r.fail_at)
             if r.header_bad or r.stamp_bad:
-                out.append((r.file_name, r.file_seq, FAILED, cp, None))
+                out.append((r.file_name, r.file_seq, FAILED, r.rows, cp, None))
                 stopped = True
             elif max_u is None or max_u <= cp:
-                out.append((r.file_name, r.file_seq, SKIPPED, cp, cp))
+                out.append((r.file_name, r.file_seq, SKIPPED, r.rows, cp, cp))
             elif fail_at is not None and fail_at > cp:
-                out.append((r.file_name, r.file_seq, FAILED, cp, None))
+                out.append((r.file_name, r.file_seq, FAILED, r.rows, cp, None))
                 stopped = True
             else:
                 if advance_from == ADVANCE_ADMITTED:
@@ -132,7 +134,7 @@ def _fold(cp0: int, advance_from: str):
                 else:
                     mark = int(r.max_s)
                 after = max(cp, mark) if mark is not None else cp
-                out.append((r.file_name, r.file_seq, APPLIED, cp, after))
+                out.append((r.file_name, r.file_seq, APPLIED, r.rows, cp, after))
                 cp = after
         return pd.DataFrame(out, columns=[f.name for f in _FOLD_OUT.fields])
 
@@ -196,6 +198,7 @@ def file_summaries(conformed: DataFrame, ordered_manifest: DataFrame, advance_fr
         .select(
             "file_name",
             F.col("file_seq").cast("int").alias("file_seq"),
+            F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
             F.coalesce(~header_ok(F.col("header")), F.lit(False)).alias("header_bad"),
             (F.coalesce(F.col("stamp_rows"), F.lit(0)) > 0).alias("stamp_bad"),
             "max_u",
@@ -242,22 +245,13 @@ def plan_files(
         "file_seq",
         "outcome",
         "header_ok",
+        F.col("rows").cast("bigint").alias("rows"),
         F.timestamp_micros("before_us").alias("checkpoint_before"),
         F.timestamp_micros("after_us").alias("checkpoint_after"),
     )
     return materialize(plan)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a small, reused frame: a reliable checkpoint when the session has a directory."""
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    cached = df.cache()
-    cached.count()
-    return cached
-
-
 # --------------------------------------------------------------------------- results
 
 
@@ -293,6 +287,12 @@ class IngestResult:
             F.col("checkpoint_before").alias("checkpoint"),
         )
 
+    @cached_property
+    def admitted_bound(self) -> int:
+        """Rows of applied files: an upper bound on admitted rows, read off the small plan."""
+        total = self.files.filter(F.col("outcome") == APPLIED).agg(F.sum("rows")).first()[0]
+        return int(total or 0)
+
     @cached_property
     def merge(self):
         incoming = self.admitted.select(*ITEM_COLUMNS, "file_seq", "file_name")
@@ -304,6 +304,7 @@ class IngestResult:
             seq="file_seq",
             carry=["file_name"],
             max_broadcast_rows=self.max_broadcast_rows,
+            touched_bound=self.admitted_bound,
         )
 
     @property
@@ -338,22 +339,15 @@ class IngestResult:
 
     @property
     def skipped(self) -> DataFrame:
-        counts = self.rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"))
-        return (
-            self.files.filter(F.col("outcome") == SKIPPED)
-            .join(counts, "file_name", "left")
-            .select(
-                "file_name",
-                F.col("checkpoint_before").alias("checkpoint"),
-                F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-            )
+        """Files before the failing one that admitted no row, with the checkpoint in force and their rows."""
+        return self.files.filter(F.col("outcome") == SKIPPED).select(
+            "file_name", F.col("checkpoint_before").alias("checkpoint"), "rows"
         )
 
     @property
     def report(self) -> DataFrame:
         """Per file: outcome, row counts by fate and the checkpoints around it."""
         counts = self.rows.groupBy("file_name").agg(
-            F.count(F.lit(1)).alias("rows"),
             F.count_if(
                 F.col("updated_at").isNull() | (F.col("updated_at") <= F.col("checkpoint_before"))
             ).alias("late_n"),

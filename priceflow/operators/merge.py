@@ -69,6 +69,7 @@ def upsert_newer(
     seq: str = "seq",
     carry: list[str] | None = None,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    touched_bound: int | None = None,
 ) -> VersionedMerge:
     """Apply ``incoming`` batches in ``seq`` order; a row replaces the current one only if strictly newer.
 
@@ -78,13 +79,17 @@ def upsert_newer(
 
     When the touched keys pass the size check, the stored table is only scanned
     against a broadcast key set and is never shuffled; otherwise stored and
-    incoming rows meet in one shuffle on the key.
+    incoming rows meet in one shuffle on the key. ``touched_bound``, a known
+    upper bound on incoming rows, passes the check without counting.
     """
     columns = stored.columns
     carry = list(carry or [])
     carried = [F.lit(None).cast(incoming.schema[c].dataType).alias(c) for c in carry]
     touched = incoming.select(key).distinct()
-    small_change = fits(touched, max_broadcast_rows)
+    if touched_bound is not None and touched_bound <= max_broadcast_rows:
+        small_change = True
+    else:
+        small_change = fits(touched, max_broadcast_rows)
     if small_change:
         keys = F.broadcast(touched)
         stored_touched = stored.join(keys, key, "left_semi")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceflow.operators.merge import latest_by
+from priceflow.session import materialize
 from priceflow.operators.reference import (
     currency_documents,
     currency_entries,
@@ -82,7 +83,9 @@ class Refresh:
 
     @cached_property
     def currency_checks(self) -> DataFrame:
-        return currency_entries(self.currency_docs)
+        # One row per currency entry of the landed answers: bounded by answers
+        # times currencies, and reused by every later step.
+        return materialize(currency_entries(self.currency_docs))
 
     @property
     def valid_currencies(self) -> DataFrame:
@@ -110,11 +113,13 @@ class Refresh:
     @cached_property
     def rate_docs(self) -> DataFrame:
         selected = selected_rate_answers(self.rate_responses, self.valid_currencies)
-        return rate_documents(selected)
+        return materialize(rate_documents(selected))
 
     @cached_property
     def rate_checks(self) -> DataFrame:
-        return rate_entries(self.rate_docs)
+        # One row per rate entry of the selected answers (answers times
+        # currencies); materialized so the JSON helper runs once.
+        return materialize(rate_entries(self.rate_docs))
 
     @property
     def valid_rates(self) -> DataFrame:

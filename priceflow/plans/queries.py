@@ -127,7 +127,8 @@ def upsert_newer_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Full compaction of the feed into the current table: newest version stamp wins, no checkpoints."""
     landed = _landed(spark, folder)
     typed = ch.typed_changes(landed.price_changes()).filter(F.size("problems") == 0)
-    ranks = order_by_name(typed.select("file_name").distinct()).withColumnRenamed("file_seq", "_source")
+    # Name order over the manifest ranks the feed's files the same way and stays small.
+    ranks = order_by_name(landed.change_files().select("file_name")).withColumnRenamed("file_seq", "_source")
     incoming = typed.join(small(ranks), "file_name")
     order = [
         -F.unix_micros("system_timestamp"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: instants shown in UTC, adaptive execution with skew splitting.
 RECOMMENDED_CONF = {
@@ -42,3 +42,13 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared root."""
     ensure_checkpoint_dir(spark)
     return f"{shared_root(spark)}/priceflow/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of a small, reused frame: a reliable checkpoint when the session has a directory."""
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    cached = df.cache()
+    cached.count()
+    return cached
