@@ -104,6 +104,31 @@ def split_headers(records: DataFrame, folder_path: str) -> tuple[DataFrame, Data
     return restore_empty(rows), headers
 
 
+def list_files(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """Every file under ``folder`` (recursively), empty ones included: ``file_name``, ``landed_at``.
+
+    Listing is file-system metadata that Spark's own file sources also gather
+    on the driver; file contents are not read. Names starting with ``_`` or
+    ``.`` (commit markers, checksums) are left out.
+    """
+    base = base or _folder_path(spark, folder)
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = []
+    it = fs.listFiles(path, True)
+    while it.hasNext():
+        status = it.next()
+        p = status.getPath()
+        if p.getName().startswith(("_", ".")):
+            continue
+        full = p.toUri().getPath()
+        found.append((full[len(base) + 1:], status.getModificationTime()))
+    return spark.createDataFrame(found, "file_name string, mtime long").select(
+        "file_name", F.timestamp_millis("mtime").alias("landed_at")
+    )
+
+
 def read_change_folder(spark: SparkSession, folder: str, multi_line: bool = True) -> LandedFiles:
     """Read every file under ``folder`` (recursively) as change rows plus a manifest.
 
@@ -112,14 +137,6 @@ def read_change_folder(spark: SparkSession, folder: str, multi_line: bool = True
     """
     base = _folder_path(spark, folder)
     rows, headers = split_headers(_reader(spark, multi_line).csv(folder), base)
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        .select(
-            relative_name(F.col("path"), base).alias("file_name"),
-            F.col("modificationTime").alias("landed_at"),
-        )
-    )
+    listing = list_files(spark, folder, base)
     manifest = listing.join(headers, "file_name", "left").select("file_name", "landed_at", "header")
     return LandedFiles(rows=rows, manifest=manifest)
