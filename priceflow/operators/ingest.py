@@ -144,36 +144,93 @@ def _fold(cp0: int, advance_from: str):
 def _admitted_mark(stair_u, stair_s, cp: int) -> int | None:
     """Greatest version stamp among rows updated after ``cp``, read off the file's staircase.
 
-    The staircase lists (updated_at, running greatest system_timestamp) by
-    descending ``updated_at``; the answer is the last step still above ``cp``.
+    The staircase lists the steps (updated_at, system_timestamp) by descending
+    ``updated_at``, each step's stamp greater than all before it; the answer is
+    the greatest stamp among steps still above ``cp``.
     """
     best = None
     if stair_u is None:
         return None
     for u, s in zip(stair_u, stair_s):
         if u > cp:
-            best = s
+            best = s if best is None else max(best, s)
         else:
             break
     return None if best is None else int(best)
 
 
+_STEP_OUT = StructType(
+    [
+        StructField("file_name", StringType()),
+        StructField("u", LongType()),
+        StructField("s", LongType()),
+        StructField("segment", IntegerType()),
+        StructField("segment_max", LongType()),
+    ]
+)
+
+
+def _local_steps(batches):
+    """Per task: points whose version stamp beats every point of the same file with a later update stamp.
+
+    Rows arrive sorted by file, then by descending update stamp, so one running
+    maximum per file is all the state kept.
+    """
+    from pyspark import TaskContext
+
+    segment = TaskContext.get().partitionId()
+    current, best = None, None
+    kept = []
+    seg_max = {}
+    for pdf in batches:
+        for name, u, s_ in zip(pdf["file_name"], pdf["u"], pdf["s"]):
+            if name != current:
+                current, best = name, None
+            if best is None or s_ > best:
+                kept.append((name, int(u), int(s_)))
+                best = int(s_)
+            seg_max[name] = best
+    yield pd.DataFrame(
+        [(n, u, s_, segment, seg_max[n]) for n, u, s_ in kept],
+        columns=[f.name for f in _STEP_OUT.fields],
+    )
+
+
 def _staircase(conformed: DataFrame) -> DataFrame:
-    """Per file, the update stamps at which the greatest later version stamp changes."""
+    """Per file, the update stamps at which the greatest later version stamp changes.
+
+    Points are first reduced to one per (file, update stamp). They are then
+    range-partitioned on (file, update stamp), so a file holding a large share
+    of the rows spreads over many tasks, each owning a contiguous stamp range.
+    Each task keeps its local steps; a step survives when it beats the greatest
+    version stamp of all later ranges of its file, found over one small row
+    per (file, task).
+    """
     points = (
         conformed.filter(F.col("updated_at").isNotNull() & F.col("system_timestamp").isNotNull())
         .groupBy("file_name", "updated_at")
         .agg(F.max("system_timestamp").alias("s"))
+        .select("file_name", F.unix_micros("updated_at").alias("u"), F.unix_micros("s").alias("s"))
+    )
+    parts = conformed.sparkSession.sparkContext.defaultParallelism
+    local = (
+        points.repartitionByRange(parts, "file_name", "u")
+        .sortWithinPartitions("file_name", F.col("u").desc())
+        .mapInPandas(_local_steps, _STEP_OUT)
+    )
+    later = Window.partitionBy("file_name").orderBy(F.col("segment").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    segments = (
+        local.groupBy("file_name", "segment")
+        .agg(F.max("segment_max").alias("segment_max"))
+        .withColumn("later_max", F.max("segment_max").over(later))
+        .select("file_name", "segment", "later_max")
     )
-    newer_first = Window.partitionBy("file_name").orderBy(F.col("updated_at").desc())
-    steps = points.withColumn(
-        "run_s", F.max("s").over(newer_first.rowsBetween(Window.unboundedPreceding, 0))
-    ).withColumn("prev_s", F.lag("run_s").over(newer_first))
-    steps = steps.filter(F.col("prev_s").isNull() | (F.col("run_s") > F.col("prev_s")))
-    ordered = F.sort_array(
-        F.collect_list(F.struct(F.unix_micros("updated_at").alias("u"), F.unix_micros("run_s").alias("s"))),
-        asc=False,
+    steps = local.join(F.broadcast(segments), ["file_name", "segment"]).filter(
+        F.col("later_max").isNull() | (F.col("s") > F.col("later_max"))
     )
+    ordered = F.sort_array(F.collect_list(F.struct(F.col("u"), F.col("s"))), asc=False)
     return steps.groupBy("file_name").agg(ordered.alias("stair")).select(
         "file_name",
         F.col("stair.u").alias("stair_u"),

@@ -59,6 +59,8 @@ class VersionedMerge:
     """The merged table, one row per key."""
     outcomes: DataFrame
     """One row per incoming row: ``seq``, its columns and ``outcome`` (inserted, updated or kept)."""
+    touched: DataFrame
+    """The distinct keys of the incoming rows: the only keys whose row can differ from the stored one."""
 
 
 def upsert_newer(
@@ -126,7 +128,7 @@ def upsert_newer(
     outcomes = ranked.filter(F.col(seq) > 0).select(
         seq, *columns, *carry, F.col("_outcome").alias("outcome")
     )
-    return VersionedMerge(table=table, outcomes=outcomes)
+    return VersionedMerge(table=table, outcomes=outcomes, touched=touched)
 
 
 def compact_newest(

@@ -171,12 +171,28 @@ def first_failing_file(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def updates_lost_to_late_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Items whose final row differs between the default ingest and the admitted-only variant."""
+    """Items whose final row differs between the default ingest and the admitted-only variant.
+
+    Both runs start from the same stored table, so rows can only differ for ids
+    that one of them merged; both tables are cut down to those ids before the
+    comparison, and the stored table is never shuffled for it.
+    """
     landed = _landed(spark, folder)
-    default = planned(landed, ADVANCE_ALL).table
-    admitted = planned(landed, ADVANCE_ADMITTED).table
-    a = default.select([F.col(c).alias(c + "_d") for c in ITEM_COLUMNS])
-    b = admitted.select([F.col(c).alias(c + "_a") for c in ITEM_COLUMNS])
+    default = planned(landed, ADVANCE_ALL)
+    admitted = planned(landed, ADVANCE_ADMITTED)
+    touched = []
+    for run in (default, admitted):
+        if run.any_applied:
+            touched.append(run.merge.touched)
+    if not touched:
+        return spark.createDataFrame(
+            [], "id string, price_default decimal(10,2), system_timestamp_default timestamp, "
+            "price_admitted decimal(10,2), system_timestamp_admitted timestamp"
+        )
+    keys = touched[0] if len(touched) == 1 else touched[0].unionByName(touched[1]).distinct()
+    keys = small(keys)
+    a = default.table.join(keys, "id", "left_semi").select([F.col(c).alias(c + "_d") for c in ITEM_COLUMNS])
+    b = admitted.table.join(keys, "id", "left_semi").select([F.col(c).alias(c + "_a") for c in ITEM_COLUMNS])
     joined = a.join(b, F.col("id_d") == F.col("id_a"), "full_outer")
     differs = F.lit(False)
     for c in ITEM_COLUMNS:

@@ -35,13 +35,13 @@ class Landed:
         return self.spark.read.parquet(self.path(name))
 
     def price_changes(self) -> DataFrame:
-        return self._read("price_changes").select("file_name", *CHANGE_COLUMNS)
+        return spread(self._read("price_changes").select("file_name", *CHANGE_COLUMNS))
 
     def change_files(self) -> DataFrame:
         return self._read("change_files").select(*[f.name for f in MANIFEST.fields])
 
     def current_prices(self) -> DataFrame:
-        return self._read("current_prices").select(*ITEM_COLUMNS)
+        return spread(self._read("current_prices").select(*ITEM_COLUMNS))
 
     def checkpoint_log(self) -> DataFrame:
         return self._read("checkpoint_log").select(*CHECKPOINT_COLUMNS)
@@ -53,6 +53,19 @@ class Landed:
         return self._read("rate_responses").select(*[f.name for f in RATE_RESPONSES.fields])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one task per core.
+
+    A table stored in a few large row groups yields fewer scan tasks than the
+    cluster has cores; a round-robin repartition then spreads the per-row work.
+    Large inputs already have more splits than cores and pass unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def raw_changes(df: DataFrame) -> DataFrame:
     """Project any frame with the change columns to the raw change layout."""
     return df.select(F.col("file_name").cast("string"), *[F.col(c).cast("string") for c in CHANGE_COLUMNS])
