@@ -68,29 +68,6 @@ def currency_entries(documents: DataFrame) -> DataFrame:
     )
 
 
-def valid_currencies(responses: DataFrame) -> DataFrame:
-    """``refresh_id, code, name, symbol`` for every valid entry of every valid answer."""
-    return (
-        currency_entries(currency_documents(responses))
-        .filter(F.col("reason").isNull())
-        .select("refresh_id", "code", "name", "symbol")
-    )
-
-
-def currency_rejects(responses: DataFrame) -> DataFrame:
-    """What validation drops: whole answers (code null, ``status`` or ``body``) and single entries."""
-    docs = currency_documents(responses)
-    whole = docs.filter(~F.col("ok")).select(
-        "refresh_id",
-        F.lit(None).cast("string").alias("code"),
-        F.when(F.col("status") != 200, F.lit("status")).otherwise(F.lit("body")).alias("reason"),
-    )
-    entries = currency_entries(docs).filter(F.col("reason").isNotNull()).select(
-        "refresh_id", "code", "reason"
-    )
-    return whole.unionByName(entries)
-
-
 # ----------------------------------------------------------------------------- rates
 
 RATE_REASONS = ["not_number", "not_positive", "too_large", "rounds_to_zero"]
@@ -172,19 +149,3 @@ def rate_entries(documents: DataFrame) -> DataFrame:
         rate.alias("exchange_rate"),
         reason.alias("reason"),
     )
-
-
-def valid_rates_of(documents: DataFrame) -> DataFrame:
-    return (
-        rate_entries(documents)
-        .filter(F.col("reason").isNull())
-        .select("refresh_id", "fetched_at", "base_currency", "target_currency", "exchange_rate")
-    )
-
-
-def rate_rejects_of(documents: DataFrame) -> DataFrame:
-    return (
-        rate_entries(documents)
-        .filter(F.col("reason").isNotNull())
-        .select("refresh_id", "fetched_at", "base_currency", "target_currency", "reason")
-    )

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceflow.operators.merge import latest_by
+from priceflow.operators.quality import duplicate_keys
 from priceflow.session import materialize
 from priceflow.operators.reference import (
     currency_documents,
@@ -40,11 +41,7 @@ def first_listed(valid: DataFrame) -> DataFrame:
 
 def duplicate_pairs(valid_rates: DataFrame) -> DataFrame:
     """Per refresh, currency pairs given by more than one valid rate row."""
-    return (
-        valid_rates.groupBy("refresh_id", "base_currency", "target_currency")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .filter(F.col("rows") > 1)
-    )
+    return duplicate_keys(valid_rates, ["refresh_id", "base_currency", "target_currency"])
 
 
 def orphan_rates(valid_rates: DataFrame, since: DataFrame) -> DataFrame:
