@@ -27,19 +27,13 @@ log = logging.getLogger(__name__)
 def _apply_file(store: ItemStore, base: str, advance_from: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows, headers = split_headers(batch, base)
-        names = [r["file_name"] for r in headers.select("file_name").distinct().collect()]
-        if not names:
-            log.info("micro-batch %d holds an empty file; skipped", batch_id)
-            return
-        spark = batch.sparkSession
-        applied = {r["file_name"] for r in store.applied_files().collect()}
-        todo = [n for n in names if n not in applied]
+        # Files of this micro-batch that the log does not list as applied yet (at most one).
+        fresh = headers.join(store.applied_files(), "file_name", "left_anti")
+        todo = [r["file_name"] for r in fresh.select("file_name").distinct().collect()]
         if not todo:
-            log.info("micro-batch %d replays applied files %s; skipped", batch_id, names)
+            log.info("micro-batch %d holds no file to apply (empty file or replay); skipped", batch_id)
             return
-        ordered = headers.filter(F.col("file_name").isin(todo)).select(
-            "file_name", F.lit(1).cast("int").alias("file_seq"), "header"
-        )
+        ordered = fresh.select("file_name", F.lit(1).cast("int").alias("file_seq"), "header")
         run_ingest(store, rows, ordered, advance_from=advance_from)
 
     return apply
