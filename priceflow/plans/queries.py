@@ -206,6 +206,38 @@ def updates_lost_to_late_rows(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per item, each version the batch ingest made current, with the price and currency it replaced.
+
+    Versions come from the applied files in file order; the stored row is the
+    first previous version. An item holds at most one admitted row per applied
+    file, so the per-item window is bounded by the file count.
+    """
+    from pyspark.sql.window import Window
+
+    landed = _landed(spark, folder)
+    run = planned(landed)
+    if not run.any_applied:
+        return spark.createDataFrame(
+            [], "id string, file_name string, price decimal(10,2), currency string, system_timestamp timestamp, "
+            "outcome string, previous_price decimal(10,2), previous_currency string"
+        )
+    merged = run.merge.outcomes.filter(F.col("outcome").isin("inserted", "updated"))
+    stored = landed.current_prices().join(small(run.merge.touched), "id", "left_semi")
+    versions = stored.select(
+        "id", F.lit(None).cast("string").alias("file_name"), "price", "currency", "system_timestamp",
+        F.lit(0).alias("file_seq"), F.lit("stored").alias("outcome"),
+    ).unionByName(
+        merged.select("id", "file_name", "price", "currency", "system_timestamp", "file_seq", "outcome")
+    )
+    w = Window.partitionBy("id").orderBy("file_seq")
+    return versions.select(
+        "id", "file_name", "price", "currency", "system_timestamp", "outcome",
+        F.lag("price").over(w).alias("previous_price"),
+        F.lag("currency").over(w).alias("previous_currency"),
+    ).filter(F.col("outcome") != "stored")
+
+
 # ----------------------------------------------------------------------------- ingest jobs
 
 
@@ -342,6 +374,18 @@ def unconverted_items(spark: SparkSession, folder: str) -> DataFrame:
     return unconverted(landed.current_prices(), r.rates, r.currencies)
 
 
+def nok_value_by_currency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored currency code: items, items priced in NOK, their total NOK value, and unpriced items."""
+    landed = _landed(spark, folder)
+    wide = convert_prices(landed.current_prices(), refreshed(landed).rates, all_columns=True)
+    return wide.groupBy("currency").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.count("price_in_nok").alias("priced"),
+        F.sum("price_in_nok").alias("value_nok"),
+        F.count_if(F.col("price_in_nok").isNull()).alias("unpriced"),
+    )
+
+
 def run_all(spark: SparkSession, folder: str, files: list[str] | None = None) -> DataFrame:
     """Refresh reference data, ingest the change files, publish the NOK view over the new table."""
     from priceflow.plans.run_all import run_all as run_everything

@@ -314,6 +314,19 @@ WHERE d.id IS NULL OR a.id IS NULL
 """
 )
 
+PRICE_HISTORY_SQL = _ingest() + """
+SELECT id, file_name, price, currency, system_timestamp, outcome, previous_price, previous_currency FROM (
+  SELECT id, file_name, price, currency, system_timestamp, outcome,
+    lag(price) OVER (PARTITION BY id ORDER BY seq) AS previous_price,
+    lag(currency) OVER (PARTITION BY id ORDER BY seq) AS previous_currency
+  FROM (
+    SELECT * FROM judged WHERE outcome IN ('inserted', 'updated')
+    UNION ALL
+    SELECT * FROM judged WHERE seq = 0 AND id IN (SELECT id FROM judged WHERE seq > 0)
+  )
+) WHERE outcome <> 'stored'
+"""
+
 # Currency answers: one row per top-level entry with its first failing rule.
 _CURRENCY_ENTRIES = """
 docs AS (
@@ -393,4 +406,5 @@ REFERENCE_SQL = {
     "currency_refresh": CURRENCY_REFRESH_SQL,
     "currency_snapshot_csv": CURRENCY_SNAPSHOT_CSV_SQL,
     "change_file_scan": CHANGE_FILE_SCAN_SQL,
+    "price_history": PRICE_HISTORY_SQL,
 }
