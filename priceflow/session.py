@@ -20,6 +20,12 @@ RECOMMENDED_CONF = {
 }
 
 
+def configure(spark: SparkSession) -> None:
+    """Apply the recommended session settings."""
+    for key, value in RECOMMENDED_CONF.items():
+        spark.conf.set(key, value)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; an error when the session names none."""
     root = spark.conf.get("spark.checkpoint.dir", None)
