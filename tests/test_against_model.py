@@ -90,3 +90,28 @@ def test_refresh_matches_model(landed_case):
         row["refresh_id"]: row["rate_outcome"] for row in r.refresh_log.filter(F.col("currency_ok")).collect()
     }
     assert got_outcomes == outcomes
+
+
+def test_rerun_and_trail_match_model(spark, landed_case):
+    folder, _ = landed_case
+    from priceflow.plans import queries
+
+    changes = _records(folder, "price_changes")
+    manifest = _records(folder, "change_files")
+    log = _records(folder, "checkpoint_log")
+    cp = model.checkpoint_in_force(log)
+    table, report, _, _ = model.ingest(changes, manifest, _records(folder, "current_prices"), cp)
+    applied = [e for e in report if e["outcome"] == "applied"]
+    final_cp = applied[-1]["checkpoint_after"] if applied else cp
+    again, report2, _, _ = model.ingest(changes, manifest, list(table.values()), final_cp)
+
+    got = {r["id"]: {k: _utc(v) for k, v in r.asDict().items()} for r in queries.ingest_rerun(spark, folder).collect()}
+    assert got == again
+
+    trail = queries.checkpoint_trail(spark, folder).orderBy("id").collect()
+    first_id = max(r["id"] for r in log) + 1
+    assert [r["id"] for r in trail] == list(range(first_id, first_id + len(applied)))
+    assert [_utc(r["last_system_timestamp"]) for r in trail] == [e["checkpoint_after"] for e in applied]
+    assert {r["pipeline_name"] for r in trail} <= {"item_prices_ingestion"}
+    newest_existing = max(r["updated_at"] for r in log)
+    assert all(_utc(r["updated_at"]) > newest_existing for r in trail)
