@@ -53,7 +53,7 @@ from priceflow.operators.changes import (
     second_latest_update,
 )
 from priceflow.operators.checkpoints import to_micros
-from priceflow.operators.merge import DEFAULT_BROADCAST_ROWS, fits, upsert_newer
+from priceflow.operators.merge import DEFAULT_BROADCAST_ROWS, upsert_newer
 from priceflow.schemas import CHANGE_COLUMNS, ITEM_COLUMNS
 from priceflow.session import materialize
 
@@ -345,10 +345,26 @@ class IngestResult:
         )
 
     @cached_property
+    def stats(self) -> dict:
+        """Counts over the small per-file plan, in one job: files, applied files and their rows, the failing file."""
+        applied = F.col("outcome") == APPLIED
+        row = self.files.agg(
+            F.count(F.lit(1)).alias("files"),
+            F.count_if(applied).alias("applied"),
+            F.sum(F.when(applied, F.col("rows"))).alias("applied_rows"),
+            F.max(F.when(F.col("outcome") == FAILED, F.col("file_name"))).alias("failed"),
+        ).first()
+        return {
+            "files": int(row["files"]),
+            "applied": int(row["applied"]),
+            "applied_rows": int(row["applied_rows"] or 0),
+            "failed": row["failed"],
+        }
+
+    @property
     def admitted_bound(self) -> int:
         """Rows of applied files: an upper bound on admitted rows, read off the small plan."""
-        total = self.files.filter(F.col("outcome") == APPLIED).agg(F.sum("rows")).first()[0]
-        return int(total or 0)
+        return self.stats["applied_rows"]
 
     @cached_property
     def merge(self):
@@ -371,14 +387,13 @@ class IngestResult:
             return self.stored
         return self.merge.table
 
-    @cached_property
+    @property
     def any_applied(self) -> bool:
-        return self.files.filter(F.col("outcome") == APPLIED).limit(1).count() > 0
+        return self.stats["applied"] > 0
 
-    @cached_property
+    @property
     def failed_file(self) -> str | None:
-        row = self.files.filter(F.col("outcome") == FAILED).select("file_name").first()
-        return None if row is None else row[0]
+        return self.stats["failed"]
 
     @property
     def admitted_changes(self) -> DataFrame:
@@ -505,10 +520,12 @@ def ingest(
     """
     conformed = conform(raw)
     files = plan_files(conformed, ordered_manifest, checkpoint, advance_from)
+    result = IngestResult(files=files, rows=None, stored=stored, max_broadcast_rows=max_broadcast_rows)
     plan = files.select("file_name", "file_seq", "outcome", "checkpoint_before")
-    plan = F.broadcast(plan) if fits(plan, max_broadcast_rows) else plan
-    rows = conformed.join(plan, "file_name")
-    return IngestResult(files=files, rows=rows, stored=stored, max_broadcast_rows=max_broadcast_rows)
+    if result.stats["files"] <= max_broadcast_rows:
+        plan = F.broadcast(plan)
+    result.rows = conformed.join(plan, "file_name")
+    return result
 
 
 # Executors need not have this package installed: its task code ships by value.

@@ -51,10 +51,18 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a small, reused frame: a reliable checkpoint when the session has a directory."""
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    cached = df.cache()
-    cached.count()
-    return cached
+    """Cut the lineage of a small, reused frame by writing it to the shared checkpoint folder.
+
+    The frame is computed once, written as Parquet and read back, so later
+    jobs (and retries after a lost executor) start from the written table.
+    Without a checkpoint folder it is cached instead.
+    """
+    spark = df.sparkSession
+    base = spark.sparkContext.getCheckpointDir()
+    if not base:
+        cached = df.cache()
+        cached.count()
+        return cached
+    path = f"{base.rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
