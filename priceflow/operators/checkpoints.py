@@ -48,14 +48,6 @@ def checkpoint_value(log: DataFrame | None, pipeline: str = INGEST_PIPELINE) ->
     return from_micros(micros)
 
 
-def log_position(log: DataFrame | None) -> tuple[int, dt.datetime | None]:
-    """Greatest id and greatest ``updated_at`` of the log (one row reaches the driver)."""
-    if log is None:
-        return 0, None
-    row = log.agg(F.max("id").alias("i"), F.unix_micros(F.max("updated_at")).alias("w")).first()
-    return int(row["i"] or 0), (from_micros(row["w"]) if row["w"] is not None else None)
-
-
 def from_micros(micros: int) -> dt.datetime:
     return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
 

@@ -17,16 +17,6 @@ from priceflow.schemas import RATE_TYPE
 
 # ----------------------------------------------------------------------------- currencies
 
-CURRENCY_REASONS = [
-    "not_object",
-    "name_missing",
-    "name_not_text",
-    "name_empty",
-    "symbol_missing",
-    "symbol_not_text",
-]
-
-
 def currency_documents(responses: DataFrame) -> DataFrame:
     """Per response: ``refresh_id``, ``fetched_at``, ``status``, ``doc`` (variant) and ``ok``.
 
@@ -70,9 +60,6 @@ def currency_entries(documents: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------------------------- rates
 
-RATE_REASONS = ["not_number", "not_positive", "too_large", "rounds_to_zero"]
-
-
 def _sign_of_decimal_text(text: Column) -> Column:
     """-1, 0 or 1 for a decimal text, read exactly from its digits."""
     mantissa = F.regexp_extract(text, r"^[+-]?([0-9]*\.?[0-9]*)", 1)

@@ -6,8 +6,6 @@ All timestamps are instants (``TimestampType``); prices are exact decimals.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
     DecimalType,
     IntegerType,
     LongType,
@@ -33,10 +31,6 @@ PRICE_TYPE = DecimalType(10, 2)
 RATE_TYPE = DecimalType(27, 21)
 CONVERTED_TYPE = DecimalType(18, 2)
 
-ITEM_KEY = ["id"]
-CURRENCY_KEY = ["code"]
-RATE_KEY = ["base_currency", "target_currency"]
-
 # Raw change rows: the file they came from plus seven text fields.
 RAW_CHANGES = StructType(
     [StructField("file_name", StringType(), False)]
@@ -59,12 +53,6 @@ ITEM_PRICES = StructType(
 )
 ITEM_COLUMNS = [f.name for f in ITEM_PRICES.fields]
 
-TYPED_CHANGES = StructType(
-    [StructField("file_name", StringType(), False)]
-    + [StructField(f.name, f.dataType, True) for f in ITEM_PRICES.fields]
-    + [StructField("problems", ArrayType(StringType(), False), False)]
-)
-
 MANIFEST = StructType(
     [
         StructField("file_name", StringType(), False),
@@ -126,15 +114,3 @@ RATE_RESPONSES = StructType(
         StructField("body", StringType(), True),
     ]
 )
-
-FILE_PLAN = StructType(
-    [
-        StructField("file_name", StringType(), False),
-        StructField("file_seq", IntegerType(), False),
-        StructField("outcome", StringType(), False),
-        StructField("checkpoint_before", TimestampType(), True),
-        StructField("checkpoint_after", TimestampType(), True),
-    ]
-)
-
-BOOL = BooleanType()

@@ -65,7 +65,3 @@ def spread(df: DataFrame) -> DataFrame:
         return df.repartition(cores)
     return df
 
-
-def raw_changes(df: DataFrame) -> DataFrame:
-    """Project any frame with the change columns to the raw change layout."""
-    return df.select(F.col("file_name").cast("string"), *[F.col(c).cast("string") for c in CHANGE_COLUMNS])

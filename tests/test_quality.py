@@ -21,3 +21,12 @@ def test_orphans_per_reference(spark):
     codes = spark.createDataFrame([("EUR",), ("NOK",)], "code string")
     got = sorted((r["b"], r["t"], r["missing_column"]) for r in orphans(rates, codes, {"b": "code", "t": "code"}).collect())
     assert got == [("EUR", "YYY", "t"), ("XXX", "NOK", "b"), ("XXX", "YYY", "b"), ("XXX", "YYY", "t")]
+
+
+def test_upsert_overwrites_with_nulls_and_keeps_absent_keys(spark):
+    from priceflow.operators.merge import upsert
+
+    target = spark.createDataFrame([("EUR", "Euro", "e"), ("OLD", "Old", "o")], "code string, name string, symbol string")
+    source = spark.createDataFrame([("EUR", "euro", None), ("NEW", "New", "n")], "code string, name string, symbol string")
+    got = {r["code"]: (r["name"], r["symbol"]) for r in upsert(target, source, ["code"]).collect()}
+    assert got == {"EUR": ("euro", None), "OLD": ("Old", "o"), "NEW": ("New", "n")}
