@@ -48,14 +48,17 @@ def _store(spark: SparkSession, args, landed: Landed) -> ItemStore:
 def _batch(spark: SparkSession, args, landed: Landed) -> None:
     store = _store(spark, args, landed)
     if args.landing:
-        folder = read_change_folder(spark, args.landing)
+        folder = read_change_folder(spark, args.landing, files=args.files)
+        for name in folder.missing:
+            log.warning("listed change file %s does not exist; skipped", name)
         rows, manifest = folder.rows, folder.manifest
     else:
         rows, manifest = landed.price_changes(), landed.change_files()
     if args.files:
         ordered, missing = order_by_list(manifest, args.files)
-        for r in missing.collect():
-            log.warning("listed change file %s does not exist; skipped", r["file_name"])
+        if not args.landing:
+            for r in missing.collect():
+                log.warning("listed change file %s does not exist; skipped", r["file_name"])
     else:
         ordered = order_by_name(manifest)
     result = run_ingest(store, rows, ordered)

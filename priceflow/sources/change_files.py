@@ -10,7 +10,7 @@ every file for the header check.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +43,8 @@ class LandedFiles:
     """``file_name`` plus the seven text fields, header lines removed."""
     manifest: DataFrame
     """One row per file: ``file_name``, ``landed_at`` (modification time), ``header`` (null when empty)."""
+    missing: list[str] = field(default_factory=list)
+    """Listed file names that do not exist; they are skipped."""
 
 
 def _folder_path(spark: SparkSession, folder: str) -> str:
@@ -129,14 +131,34 @@ def list_files(spark: SparkSession, folder: str, base: str | None = None) -> Dat
     )
 
 
-def read_change_folder(spark: SparkSession, folder: str, multi_line: bool = True) -> LandedFiles:
-    """Read every file under ``folder`` (recursively) as change rows plus a manifest.
+def read_change_folder(
+    spark: SparkSession,
+    folder: str,
+    files: list[str] | None = None,
+    multi_line: bool = True,
+) -> LandedFiles:
+    """Read change files under ``folder`` as change rows plus a manifest.
 
-    ``multi_line`` allows quoted line breaks inside fields; it makes each file
-    one task, so turn it off for very large files known to have none.
+    Without ``files`` every file under the folder is read (recursively). With
+    an explicit list only those files are read; names with no file are
+    reported in ``missing`` and skipped. ``multi_line`` allows quoted line
+    breaks inside fields; it makes each file one task, so turn it off for very
+    large files known to have none.
     """
     base = _folder_path(spark, folder)
-    rows, headers = split_headers(_reader(spark, multi_line).csv(folder), base)
     listing = list_files(spark, folder, base)
+    missing: list[str] = []
+    if files:
+        wanted = spark.createDataFrame([(n,) for n in files], "file_name string")
+        missing = [r["file_name"] for r in wanted.join(listing, "file_name", "left_anti").collect()]
+        listing = listing.join(F.broadcast(wanted.distinct()), "file_name")
+        paths = [f"{base}/{n}" for n in files if n not in set(missing)]
+        if not paths:
+            empty = spark.createDataFrame([], "file_name string, " + ", ".join(f"{c} string" for c in CHANGE_COLUMNS))
+            return LandedFiles(rows=empty, manifest=listing.withColumn("header", F.lit(None).cast("string")), missing=missing)
+        records = _reader(spark, multi_line).csv(paths)
+    else:
+        records = _reader(spark, multi_line).csv(folder)
+    rows, headers = split_headers(records, base)
     manifest = listing.join(headers, "file_name", "left").select("file_name", "landed_at", "header")
-    return LandedFiles(rows=rows, manifest=manifest)
+    return LandedFiles(rows=rows, manifest=manifest, missing=missing)

@@ -83,6 +83,18 @@ def test_change_folder_read_keeps_text_and_headers(spark):
                         "in/c4.csv": None}
 
 
+def test_explicit_file_list_reads_listed_files_and_reports_missing(spark):
+    from priceflow.operators.ingest import order_by_list
+
+    names = ["in/c2.csv", "in/missing.csv", "in/c1.csv"]
+    landed = read_change_folder(spark, _landing(), files=names)
+    assert landed.missing == ["in/missing.csv"]
+    assert {r["file_name"] for r in landed.rows.collect()} == {"in/c1.csv", "in/c2.csv"}
+    ordered, missing = order_by_list(landed.manifest, names)
+    assert [r["file_name"] for r in ordered.orderBy("file_seq").collect()] == ["in/c2.csv", "in/c1.csv"]
+    assert [r["file_name"] for r in missing.collect()] == ["in/missing.csv"]
+
+
 def test_unpublished_snapshot_stays_invisible_and_rerun_matches(spark):
     landed = read_change_folder(spark, _landing())
     store = ItemStore(spark, scratch() + "/store")
