@@ -10,6 +10,14 @@ so it cannot state exact rates.
 
 from __future__ import annotations
 
+# Instants are returned as UTC timestamps without a zone, as Spark shows them in a UTC session.
+_STORED = """(SELECT id, item, price, currency, timezone('UTC', created_at) AS created_at,
+  timezone('UTC', updated_at) AS updated_at, timezone('UTC', system_timestamp) AS system_timestamp
+  FROM current_prices)"""
+
+_LOG = """(SELECT id, pipeline_name, timezone('UTC', last_system_timestamp) AS last_system_timestamp,
+  timezone('UTC', updated_at) AS updated_at FROM checkpoint_log)"""
+
 # Typed change rows, as conformed by the jobs.
 _TYPED = r"""
 typed AS (
@@ -24,11 +32,11 @@ typed AS (
          THEN try_cast(regexp_replace(price, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') AS DECIMAL(10,2)) END AS price,
     currency,
     CASE WHEN regexp_matches(created_at, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$')
-         THEN try_cast(created_at AS TIMESTAMPTZ) END AS created_at,
+         THEN timezone('UTC', try_cast(created_at AS TIMESTAMPTZ)) END AS created_at,
     CASE WHEN regexp_matches(updated_at, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$')
-         THEN try_cast(updated_at AS TIMESTAMPTZ) END AS updated_at,
+         THEN timezone('UTC', try_cast(updated_at AS TIMESTAMPTZ)) END AS updated_at,
     CASE WHEN regexp_matches(system_timestamp, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$')
-         THEN try_cast(system_timestamp AS TIMESTAMPTZ) END AS system_timestamp
+         THEN timezone('UTC', try_cast(system_timestamp AS TIMESTAMPTZ)) END AS system_timestamp
   FROM price_changes
 ),
 typed_p AS (
@@ -88,10 +96,10 @@ SELECT m.file_name,
 FROM change_files m
 """
 
-LATEST_CHECKPOINT_SQL = """
+LATEST_CHECKPOINT_SQL = f"""
 SELECT pipeline_name, id, last_system_timestamp, updated_at FROM (
   SELECT *, row_number() OVER (PARTITION BY pipeline_name ORDER BY updated_at DESC, id DESC) AS rn
-  FROM checkpoint_log
+  FROM {_LOG}
 ) WHERE rn = 1
 """
 
@@ -99,7 +107,7 @@ UPSERT_NEWER_PRICES_SQL = f"""
 WITH {_TYPED},
 ranks AS (SELECT file_name, row_number() OVER (ORDER BY file_name) AS src FROM (SELECT DISTINCT file_name FROM typed_p)),
 versions AS (
-  SELECT id, item, price, currency, created_at, updated_at, system_timestamp, 0 AS src FROM current_prices
+  SELECT id, item, price, currency, created_at, updated_at, system_timestamp, 0 AS src FROM {_STORED}
   UNION ALL
   SELECT t.id, t.item, t.price, t.currency, t.created_at, t.updated_at, t.system_timestamp, r.src
   FROM typed_p t JOIN ranks r USING (file_name) WHERE len(t.problems) = 0
@@ -147,12 +155,12 @@ summary AS (
 ),
 cp0 AS (
   SELECT coalesce(
-    (SELECT last_system_timestamp FROM checkpoint_log WHERE pipeline_name = 'item_prices_ingestion'
+    (SELECT last_system_timestamp FROM {_LOG} WHERE pipeline_name = 'item_prices_ingestion'
      ORDER BY updated_at DESC, id DESC LIMIT 1),
-    TIMESTAMPTZ '1900-01-01 00:01:00+00') AS cp
+    TIMESTAMP '1900-01-01 00:01:00') AS cp
 ),
 fold(file_seq, file_name, outcome, cp_before, cp_after, stopped) AS (
-  SELECT 0, CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR), CAST(NULL AS TIMESTAMPTZ), cp, false FROM cp0
+  SELECT 0, CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR), CAST(NULL AS TIMESTAMP), cp, false FROM cp0
   UNION ALL
   SELECT s.file_seq, s.file_name, o.outcome, f.cp_after,
     CASE o.outcome WHEN 'applied' THEN {advance} WHEN 'skipped' THEN f.cp_after END,
@@ -200,7 +208,7 @@ _NAME_ORDER = "m.file_name"
 _ARRIVAL_ORDER = "m.landed_at, m.file_name"
 
 
-def _ingest(order_sql: str = _NAME_ORDER, admitted: bool = False, stored: str = "current_prices") -> str:
+def _ingest(order_sql: str = _NAME_ORDER, admitted: bool = False, stored: str = _STORED) -> str:
     return "WITH RECURSIVE " + _plan(order_sql, admitted).replace("{stored}", stored)
 
 
@@ -216,13 +224,13 @@ INGEST_STREAM_SQL = _ingest(_ARRIVAL_ORDER) + f"\nSELECT {_ITEM_COLS} FROM final
 
 INGEST_EXPLICIT_FILES_SQL = INGEST_STREAM_SQL
 
-_EMPTY_ITEMS = "(SELECT * FROM current_prices WHERE false)"
+_EMPTY_ITEMS = f"(SELECT * FROM {_STORED} WHERE false)"
 
 INGEST_FROM_SCRATCH_SQL = (
     _ingest(stored=_EMPTY_ITEMS).replace(
-        "(SELECT last_system_timestamp FROM checkpoint_log WHERE pipeline_name = 'item_prices_ingestion'\n"
+        f"(SELECT last_system_timestamp FROM {_LOG} WHERE pipeline_name = 'item_prices_ingestion'\n"
         "     ORDER BY updated_at DESC, id DESC LIMIT 1)",
-        "CAST(NULL AS TIMESTAMPTZ)",
+        "CAST(NULL AS TIMESTAMP)",
     )
     + f"\nSELECT {_ITEM_COLS} FROM final\n"
 )
