@@ -7,6 +7,7 @@ reliable checkpoints. The library never picks a machine-local folder itself.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,14 +28,22 @@ def configure(spark: SparkSession) -> None:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; an error when the session names none."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    A local-mode session that names none runs on one machine, whose own disk is
+    then the shared folder: a fresh temporary folder is set as its checkpoint
+    directory. On a cluster a missing setting is an error.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a folder the cluster shares"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a folder the cluster shares"
+            )
+        root = tempfile.mkdtemp(prefix="priceflow-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
