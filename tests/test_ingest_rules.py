@@ -22,6 +22,9 @@ B = "bbbbbbbb-0000-0000-0000-000000000002"
 C = "cccccccc-0000-0000-0000-000000000003"
 
 
+# Change rows in these tests are made up for the tests.
+
+
 def stamp(minutes: int, offset: str = "Z") -> str:
     t = CP + dt.timedelta(minutes=minutes)
     if offset == "Z":

@@ -12,6 +12,9 @@ from priceflow.schemas import CURRENCY_RESPONSES, ITEM_PRICES, RATE_RESPONSES, R
 T0 = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
 
 
+# The currency and rate answers in these tests are made up for the tests.
+
+
 def currency_answers(spark, *answers):
     return spark.createDataFrame(
         [(rid, T0 + dt.timedelta(days=rid), status, body) for rid, status, body in answers], CURRENCY_RESPONSES
