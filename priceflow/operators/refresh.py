@@ -74,6 +74,12 @@ class Refresh:
     currency_responses: DataFrame
     rate_responses: DataFrame
 
+    def prepare(self) -> "Refresh":
+        """Materialize the intermediates all steps share, so steps can then run side by side."""
+        shared = (self.currency_checks, self.rate_docs, self.rate_checks)
+        assert all(df is not None for df in shared)
+        return self
+
     @cached_property
     def currency_docs(self) -> DataFrame:
         return currency_documents(self.currency_responses)
