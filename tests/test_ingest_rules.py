@@ -236,6 +236,7 @@ def test_one_pass_equals_file_by_file(spark, case, advance):
     got = {k: {c: (v.replace(tzinfo=UTC) if isinstance(v, dt.datetime) else v) for c, v in r.items()}
            for k, r in table(result).items()}
     assert got == expected
+    assert result.table.count() == len(got), "one row per id"
     assert outcomes(result) == {e["file_name"]: e["outcome"] for e in report}
 
 

@@ -150,7 +150,7 @@ def test_conversion_rounds_once_and_keeps_unmatched_items(spark):
     items = _items(spark, ("c", "1.00", "EUR"), ("b", "-1.00", "EUR"), ("a", "1.00", "TIN"),
                    ("d", "5.00", "eur"), ("e", "7.00", "NOK"))
     view = convert_prices(items, rates).collect()
-    assert [r["id"] for r in view] == ["a", "b", "c", "d", "e"]
+    assert [r["id"] for r in view] == ["a", "b", "c", "d", "e"], "one row per item, ordered by id"
     assert [(r["price"], r["currency"]) for r in view] == [
         (Decimal("0.00"), "NOK"), (Decimal("-11.51"), "NOK"), (Decimal("11.51"), "NOK"), (None, None), (None, None)
     ]
