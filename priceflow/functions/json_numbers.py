@@ -50,7 +50,7 @@ def _kind(value) -> tuple[str, str | None]:
     if isinstance(value, _Number):
         return "number", str(value)
     if isinstance(value, _Constant):
-        return "nan", str(value)
+        return ("nan" if value == "NaN" else "infinity"), str(value)
     if isinstance(value, str):
         return "string", value
     if value is None:

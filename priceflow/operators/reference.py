@@ -121,9 +121,13 @@ def rate_entries(documents: DataFrame) -> DataFrame:
         (F.col("e.kind") == "string") & text.rlike(DECIMAL_PATTERN)
     )
     rate = F.when(is_number, text.try_cast(f"decimal({RATE_TYPE.precision},{RATE_TYPE.scale})"))
-    sign = _sign_of_decimal_text(text)
+    # A bare Infinity token is a number beyond every bound; NaN is no number.
+    infinite = F.col("e.kind") == "infinity"
+    sign = F.when(infinite, F.when(text.startswith("-"), F.lit(-1)).otherwise(F.lit(1))).otherwise(
+        _sign_of_decimal_text(text)
+    )
     reason = (
-        F.when(~is_number, F.lit("not_number"))
+        F.when(~is_number & ~infinite, F.lit("not_number"))
         .when(sign <= 0, F.lit("not_positive"))
         .when(rate.isNull(), F.lit("too_large"))
         .when(rate == 0, F.lit("rounds_to_zero"))

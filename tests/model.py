@@ -215,7 +215,7 @@ def rate_entries(body):
         if isinstance(v, _Num):
             out.append((k, "number", str(v)))
         elif isinstance(v, _Const):
-            out.append((k, "nan", str(v)))
+            out.append((k, "nan" if v == "NaN" else "infinity", str(v)))
         elif isinstance(v, str):
             out.append((k, "string", v))
         else:
@@ -225,6 +225,8 @@ def rate_entries(body):
 
 def rate_value(kind, text):
     """(rate, reason) for one entry."""
+    if kind == "infinity":
+        return None, ("not_positive" if text.startswith("-") else "too_large")
     if kind not in ("number", "string") or text is None or not _DEC.fullmatch(text):
         return None, "not_number"
     exact = Decimal(text)
