@@ -84,6 +84,7 @@ def split_headers(records: DataFrame, folder_path: str) -> tuple[DataFrame, Data
         relative_name(F.col("_metadata.file_path"), folder_path).alias("file_name"),
         *CHANGE_COLUMNS,
         "_malformed",
+        F.col("_metadata.file_modification_time").alias("_landed_at"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),
     )
@@ -96,7 +97,11 @@ def split_headers(records: DataFrame, folder_path: str) -> tuple[DataFrame, Data
     headers = (
         staged.join(F.broadcast(first), "file_name")
         .filter(F.col("_pos") == F.col("_header_pos"))
-        .select("file_name", F.coalesce(F.col("_malformed"), header_text).alias("header"))
+        .select(
+            "file_name",
+            F.col("_landed_at").alias("landed_at"),
+            F.coalesce(F.col("_malformed"), header_text).alias("header"),
+        )
     )
     rows = (
         staged.join(F.broadcast(first), "file_name")
@@ -160,5 +165,7 @@ def read_change_folder(
     else:
         records = _reader(spark, multi_line).csv(folder)
     rows, headers = split_headers(records, base)
-    manifest = listing.join(headers, "file_name", "left").select("file_name", "landed_at", "header")
+    manifest = listing.join(headers.select("file_name", "header"), "file_name", "left").select(
+        "file_name", "landed_at", "header"
+    )
     return LandedFiles(rows=rows, manifest=manifest, missing=missing)

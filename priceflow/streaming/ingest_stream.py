@@ -1,7 +1,7 @@
 """The ingest as a Structured Streaming job over a landing folder.
 
-The file source hands over one file per micro-batch, in modification-time
-(arrival) order. Each micro-batch applies the batch ingest rules to its file
+The file source hands over one file per micro-batch (or a few, when asked),
+in modification-time (arrival) order. Each micro-batch applies the batch ingest rules to its file
 with the table and checkpoint the previous micro-batch published. The store's
 log is the source of truth: a file it already lists as applied is not applied
 again, so a retried micro-batch is a harmless replay and a restarted stream
@@ -15,6 +15,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from priceflow.operators.ingest import ADVANCE_ALL
 from priceflow.plans.ingest_job import run_ingest
@@ -27,13 +28,14 @@ log = logging.getLogger(__name__)
 def _apply_file(store: ItemStore, base: str, advance_from: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows, headers = split_headers(batch, base)
-        # Files of this micro-batch that the log does not list as applied yet (at most one).
+        # Files of this micro-batch that the log does not list as applied yet, in arrival order.
         fresh = headers.join(store.applied_files(), "file_name", "left_anti")
         todo = [r["file_name"] for r in fresh.select("file_name").distinct().collect()]
         if not todo:
             log.info("micro-batch %d holds no file to apply (empty file or replay); skipped", batch_id)
             return
-        ordered = fresh.select("file_name", F.lit(1).cast("int").alias("file_seq"), "header")
+        arrival = Window.orderBy("landed_at", "file_name")
+        ordered = fresh.select("file_name", F.row_number().over(arrival).alias("file_seq"), "header")
         run_ingest(store, rows, ordered, advance_from=advance_from)
 
     return apply
@@ -47,11 +49,15 @@ def ingest_stream(
     advance_from: str = ADVANCE_ALL,
     multi_line: bool = True,
     available_now: bool = True,
+    files_per_batch: int = 1,
 ):
     """Start the streaming ingest of ``landing``; with ``available_now`` run until it is consumed.
 
-    Returns the started query (already terminated when ``available_now``);
-    a failing file surfaces as the query's exception.
+    ``files_per_batch`` files (one by default) form a micro-batch; they are
+    applied in arrival order with the same rules, so larger batches give the
+    same table while rewriting it less often. Returns the started query
+    (already terminated when ``available_now``); a failing file surfaces as the
+    query's exception.
     """
     store.seed()
     base = _folder_path(spark, landing)
@@ -60,7 +66,7 @@ def ingest_stream(
         .options(**CSV_OPTIONS)
         .option("multiLine", "true" if multi_line else "false")
         .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", 1)
+        .option("maxFilesPerTrigger", files_per_batch)
         .csv(landing)
         .select("*", "_metadata")
     )

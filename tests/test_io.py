@@ -147,3 +147,18 @@ def test_stream_applies_files_in_arrival_order_once(spark):
     ingest_stream(spark, store, root, checkpoint)
     assert store.log().filter(F.col("file_name").isNotNull()).count() == 2
     assert [f.name for f in store.table().schema.fields] == ITEM_PRICES.fieldNames()
+
+
+def test_stream_with_several_files_per_batch_gives_the_same_table(spark):
+    root = _landing()
+    one = ItemStore(spark, scratch() + "/one")
+    ingest_stream(spark, one, root, one.root + "/stream")
+    many = ItemStore(spark, scratch() + "/many")
+    ingest_stream(spark, many, root, many.root + "/stream", files_per_batch=3)
+    assert sorted(tuple(r) for r in many.table().collect()) == sorted(tuple(r) for r in one.table().collect())
+
+    def marks(store):
+        applied = store.log().filter(F.col("file_name").isNotNull()).orderBy("id")
+        return [r["last_system_timestamp"] for r in applied.collect()]
+
+    assert marks(many) == marks(one)
