@@ -187,6 +187,45 @@ class Refresh:
         ).distinct()
         return self.valid_rates.join(F.broadcast(rejected), "refresh_id", "left_anti")
 
+    @property
+    def rate_changes(self) -> DataFrame:
+        """Per pair, each applied refresh that inserted or changed its rate, with the rate it replaced.
+
+        A pair appears at most once per refresh, so each pair's window holds at
+        most one row per refresh.
+        """
+        from pyspark.sql.window import Window
+
+        w = Window.partitionBy("base_currency", "target_currency").orderBy("refresh_id")
+        rows = self.accepted_rates.select(
+            "refresh_id", "base_currency", "target_currency", "exchange_rate",
+            F.lag("exchange_rate").over(w).alias("previous_rate"),
+        )
+        return rows.filter(
+            F.col("previous_rate").isNull() | (F.col("previous_rate") != F.col("exchange_rate"))
+        ).select("refresh_id", "base_currency", "target_currency", "previous_rate", "exchange_rate")
+
+    @property
+    def currency_changes(self) -> DataFrame:
+        """Per code, each valid refresh that introduced it or changed its name or symbol."""
+        from pyspark.sql.window import Window
+
+        w = Window.partitionBy("code").orderBy("refresh_id")
+        rows = self.valid_currencies.select(
+            "refresh_id", "code", "name", "symbol",
+            F.lag("name").over(w).alias("previous_name"),
+            F.lag("symbol").over(w).alias("previous_symbol"),
+            F.lag("refresh_id").over(w).alias("previous_refresh"),
+        )
+        changed = (
+            F.col("previous_refresh").isNull()
+            | ~F.col("name").eqNullSafe(F.col("previous_name"))
+            | ~F.col("symbol").eqNullSafe(F.col("previous_symbol"))
+        )
+        return rows.filter(changed).select(
+            "refresh_id", "code", "previous_name", "name", "previous_symbol", "symbol"
+        )
+
     @property
     def rates(self) -> DataFrame:
         """The exchange-rate table after every refresh, one row per pair."""

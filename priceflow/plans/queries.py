@@ -318,6 +318,16 @@ def reference_refresh_log(spark: SparkSession, folder: str) -> DataFrame:
     return refreshed(_landed(spark, folder)).refresh_log
 
 
+def rate_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per currency pair, each applied refresh that inserted or changed its rate, with the previous rate."""
+    return refreshed(_landed(spark, folder)).rate_changes
+
+
+def currency_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per currency code, each valid refresh that introduced it or changed its name or symbol."""
+    return refreshed(_landed(spark, folder)).currency_changes
+
+
 def currency_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The refresh job; returns the currencies table it wrote."""
     landed = _landed(spark, folder)

@@ -383,6 +383,18 @@ SELECT code, name, symbol FROM (
 
 CURRENCY_SNAPSHOT_CSV_SQL = CURRENCY_REFRESH_SQL
 
+CURRENCY_CHANGES_SQL = f"""
+WITH {_CURRENCY_ENTRIES},
+ordered AS (
+  SELECT refresh_id, code, name, symbol,
+    lag(name) OVER w AS previous_name, lag(symbol) OVER w AS previous_symbol, lag(refresh_id) OVER w AS previous_refresh
+  FROM checked WHERE reason IS NULL
+  WINDOW w AS (PARTITION BY code ORDER BY refresh_id)
+)
+SELECT refresh_id, code, previous_name, name, previous_symbol, symbol FROM ordered
+WHERE previous_refresh IS NULL OR name IS DISTINCT FROM previous_name OR symbol IS DISTINCT FROM previous_symbol
+"""
+
 # Reading the landing folder back gives the landed rows unchanged.
 CHANGE_FILE_SCAN_SQL = """
 SELECT file_name, id, item, price, currency, created_at, updated_at, system_timestamp FROM price_changes
@@ -415,4 +427,5 @@ REFERENCE_SQL = {
     "currency_snapshot_csv": CURRENCY_SNAPSHOT_CSV_SQL,
     "change_file_scan": CHANGE_FILE_SCAN_SQL,
     "price_history": PRICE_HISTORY_SQL,
+    "currency_changes": CURRENCY_CHANGES_SQL,
 }

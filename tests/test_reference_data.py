@@ -172,3 +172,29 @@ def test_conversion_plan_broadcasts_rates_and_has_no_python(spark):
     plan = convert_prices(items, rates)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_rate_and_currency_changes(spark):
+    first = '{"NOK": {"name": "Krone", "symbol": "kr"}, "EUR": {"name": "Euro", "symbol": null}}'
+    renamed = '{"NOK": {"name": "Krone (new)", "symbol": "kr"}, "EUR": {"name": "Euro", "symbol": null}}'
+    r = Refresh(
+        currency_answers(spark, (1, 200, first), (2, 200, first), (3, 200, renamed)),
+        rate_answers(
+            spark,
+            (1, "EUR", 200, '{"rates": {"NOK": 11.5}}'),
+            (2, "EUR", 200, '{"rates": {"NOK": 11.5}}'),
+            (3, "EUR", 200, '{"rates": {"NOK": 11.6, "EUR": 1}}'),
+        ),
+    )
+    changes = sorted(tuple(row) for row in r.rate_changes.collect())
+    assert changes == [
+        (1, "EUR", "NOK", None, Decimal("11.5")),
+        (3, "EUR", "EUR", None, Decimal("1")),
+        (3, "EUR", "NOK", Decimal("11.5"), Decimal("11.6")),
+    ]
+    renames = sorted(tuple(row) for row in r.currency_changes.collect())
+    assert renames == [
+        (1, "EUR", None, "Euro", None, None),
+        (1, "NOK", None, "Krone", None, "kr"),
+        (3, "NOK", "Krone", "Krone (new)", "kr", "kr"),
+    ]
