@@ -9,7 +9,6 @@ answers of the currency web service.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from priceflow.schemas import (
     CHANGE_COLUMNS,
