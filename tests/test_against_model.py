@@ -115,3 +115,21 @@ def test_rerun_and_trail_match_model(spark, landed_case):
     assert {r["pipeline_name"] for r in trail} <= {"item_prices_ingestion"}
     newest_existing = max(r["updated_at"] for r in log)
     assert all(_utc(r["updated_at"]) > newest_existing for r in trail)
+
+
+def test_shuffle_path_beyond_broadcast_limit_matches_model(landed_case):
+    folder, landed = landed_case
+    cp = model.checkpoint_in_force(_records(folder, "checkpoint_log"))
+    table, _, _, outcomes = model.ingest(
+        _records(folder, "price_changes"), _records(folder, "change_files"), _records(folder, "current_prices"), cp
+    )
+    result = ingest(
+        landed.price_changes(), order_by_name(landed.change_files()), landed.current_prices(), cp,
+        max_broadcast_rows=0,
+    )
+    plan = result.table._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin LeftAnti" not in plan
+    got = {r["id"]: {k: _utc(v) for k, v in r.asDict().items()} for r in result.table.collect()}
+    assert got == table
+    got_outcomes = sorted((r["file_name"], r["id"], r["outcome"]) for r in result.admitted_changes.collect())
+    assert got_outcomes == sorted(outcomes)
