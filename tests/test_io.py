@@ -162,3 +162,25 @@ def test_stream_with_several_files_per_batch_gives_the_same_table(spark):
         return [r["last_system_timestamp"] for r in applied.collect()]
 
     assert marks(many) == marks(one)
+
+
+def test_stream_stops_at_failing_file_and_restart_changes_nothing(spark):
+    root = _landing()
+    base = dt.datetime(2025, 3, 1, tzinfo=UTC).timestamp()
+    # A made-up file whose header lists currency before price; it lands after the good files.
+    _write(f"{root}/in/c5.csv", "id,item,currency,price,created_at,updated_at,system_timestamp\n"
+           "dddddddd-0000-0000-0000-000000000004,d,NOK,1.00,"
+           "2025-01-01T00:00:00Z,2025-03-09T00:00:00Z,2025-03-09T00:00:01Z\n", base + 50)
+    store = ItemStore(spark, scratch() + "/store")
+    checkpoint = store.root + "/stream"
+    for _ in range(2):
+        try:
+            ingest_stream(spark, store, root, checkpoint)
+            raise AssertionError("expected the stream to stop")
+        except AssertionError:
+            raise
+        except Exception as stop:
+            assert "c5.csv" in str(stop)
+        ids = sorted(r["id"] for r in store.table().collect())
+        assert ids == ["aaaaaaaa-0000-0000-0000-000000000001", "bbbbbbbb-0000-0000-0000-000000000002"]
+        assert store.log().filter(F.col("file_name").isNotNull()).count() == 2
