@@ -106,7 +106,11 @@ def main(argv: list[str] | None = None) -> int:
     if args.job == "stream":
         if not args.landing:
             parser.error("--job stream needs --landing")
-        ingest_stream(spark, _store(spark, args, landed), args.landing, f"{args.root}/stream-checkpoint")
+        try:
+            ingest_stream(spark, _store(spark, args, landed), args.landing, f"{args.root}/stream-checkpoint")
+        except Exception as stop:
+            log.error("stream stopped: %s", str(stop).splitlines()[0][:300])
+            status = 1
     if args.job in ("view", "all"):
         _view(spark, args, landed)
     return status
