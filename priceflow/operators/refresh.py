@@ -226,6 +226,39 @@ class Refresh:
             "refresh_id", "code", "previous_name", "name", "previous_symbol", "symbol"
         )
 
+    def rate_coverage(self, target: str = "NOK") -> DataFrame:
+        """Per valid refresh, each valid currency whose own rate batch gave no valid rate to ``target``.
+
+        ``batch_applied`` tells whether that refresh's rates were applied at all;
+        ``stored_rate`` whether the rates table holds a rate to ``target`` for the
+        code after that refresh (an earlier one may still be in force).
+        """
+        to_target = self.valid_rates.filter(F.col("target_currency") == F.lit(target))
+        missing = self.valid_currencies.join(
+            to_target.select("refresh_id", F.col("base_currency").alias("code")).distinct(),
+            ["refresh_id", "code"],
+            "left_anti",
+        )
+        applied = self.refresh_log.select(
+            "refresh_id", (F.col("rate_outcome") == "applied").alias("batch_applied")
+        )
+        first_stored = (
+            self.accepted_rates.filter(F.col("target_currency") == F.lit(target))
+            .groupBy(F.col("base_currency").alias("code"))
+            .agg(F.min("refresh_id").alias("_since"))
+        )
+        return (
+            missing.join(applied, "refresh_id", "left")
+            .join(first_stored, "code", "left")
+            .select(
+                "refresh_id",
+                "code",
+                "name",
+                "batch_applied",
+                F.coalesce(F.col("_since") <= F.col("refresh_id"), F.lit(False)).alias("stored_rate"),
+            )
+        )
+
     @property
     def rates(self) -> DataFrame:
         """The exchange-rate table after every refresh, one row per pair."""

@@ -328,6 +328,11 @@ def currency_changes(spark: SparkSession, folder: str) -> DataFrame:
     return refreshed(_landed(spark, folder)).currency_changes
 
 
+def rate_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per valid refresh, the valid currencies its rate batch left without a rate to NOK."""
+    return refreshed(_landed(spark, folder)).rate_coverage()
+
+
 def currency_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The refresh job; returns the currencies table it wrote."""
     landed = _landed(spark, folder)

@@ -198,3 +198,19 @@ def test_rate_and_currency_changes(spark):
         (1, "NOK", None, "Krone", None, "kr"),
         (3, "NOK", "Krone", "Krone (new)", "kr", "kr"),
     ]
+
+
+def test_rate_coverage(spark):
+    both = '{"NOK": {"name": "Krone", "symbol": "kr"}, "EUR": {"name": "Euro", "symbol": null}}'
+    r = Refresh(
+        currency_answers(spark, (1, 200, both), (2, 200, both)),
+        rate_answers(
+            spark,
+            (1, "EUR", 200, '{"rates": {"NOK": 11.5}}'),
+            (1, "NOK", 200, '{"rates": {"NOK": 1}}'),
+            (2, "EUR", 500, "down"),
+            (2, "NOK", 200, '{"rates": {"NOK": 1}}'),
+        ),
+    )
+    got = sorted(tuple(row) for row in r.rate_coverage().collect())
+    assert got == [(2, "EUR", "Euro", True, True)]
