@@ -317,7 +317,7 @@ class IngestResult:
     """Everything an ingest run decides, as lazy frames over the same per-file plan."""
 
     files: DataFrame
-    """Per file: ``file_name``, ``file_seq``, ``outcome``, ``header_ok``, ``checkpoint_before``, ``checkpoint_after``."""
+    """Per file: ``file_name``, ``file_seq``, ``outcome``, ``header_ok``, ``rows``, ``checkpoint_before``, ``checkpoint_after``."""
     rows: DataFrame
     """Conformed change rows with their file's ``file_seq``, ``outcome`` and ``checkpoint_before``."""
     stored: DataFrame
