@@ -246,3 +246,25 @@ def test_checkpoint_never_falls(spark, advance):
     result = run(spark, rows, [("f1", CHANGE_HEADER), ("f2", CHANGE_HEADER), ("f3", CHANGE_HEADER)], advance=advance)
     marks = [r["last_system_timestamp"] for r in result.checkpoints.orderBy("seq").collect()]
     assert marks == sorted(marks)
+
+
+stored_versions = st.lists(
+    st.tuples(st.sampled_from([A, B, C]), st.integers(-30, 70)), max_size=3, unique_by=lambda x: x[0]
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(scenarios(), stored_versions, st.sampled_from(["all", "admitted"]))
+def test_one_pass_equals_file_by_file_over_a_stored_table(spark, case, stored, advance):
+    rows, files = case
+    stored_rows = [(i, "stored", Decimal("9.99"), "NOK", CP, CP, CP + dt.timedelta(minutes=m)) for i, m in stored]
+    result = run(spark, rows, files, stored=stored_rows, advance=advance)
+    raw = [dict(zip(RAW_CHANGES.fieldNames(), r)) for r in rows]
+    manifest = [{"file_name": f, "header": h} for f, h in files]
+    as_dicts = [dict(zip(ITEM_PRICES.fieldNames(), r)) for r in stored_rows]
+    expected, _, _, merged = model.ingest(raw, manifest, as_dicts, CP, advance_from=advance)
+    got = {k: {c: (v.replace(tzinfo=UTC) if isinstance(v, dt.datetime) else v) for c, v in r.items()}
+           for k, r in table(result).items()}
+    assert got == expected
+    got_merged = sorted((r["file_name"], r["id"], r["outcome"]) for r in result.admitted_changes.collect())
+    assert got_merged == sorted(merged)
