@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from priceflow.operators.convert import convert_prices, prices_in_every_currency, unconverted_items
 from priceflow.operators.refresh import Refresh
 from priceflow.schemas import CURRENCY_RESPONSES, ITEM_PRICES, RATE_RESPONSES, RATES
@@ -214,3 +217,29 @@ def test_rate_coverage(spark):
     )
     got = sorted(tuple(row) for row in r.rate_coverage().collect())
     assert got == [(2, "EUR", "Euro", True, True)]
+
+
+# Made-up rate values for the test: exponent forms, long decimals, text, tokens and out-of-range numbers.
+TRICKY_VALUES = [
+    "1", "0", "-1", "11.505", "5.5e-05", "2.495878599419297e-06", "0.004999999999999999999",
+    "0.0000000000000000000005", "0.0000000000000000000004", "999999.9999999999999999995", "1000000", "1e6",
+    "1E-3", '"2.5"', '"x"', '"1e3"', "null", "true", "[1]", '{"a": 1}', "NaN", "Infinity", "-Infinity",
+    "123456.123456789012345678901234", "-0.0",
+]
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.sampled_from(TRICKY_VALUES), min_size=1, max_size=8))
+def test_rate_values_match_the_model(spark, values):
+    import json
+
+    import model
+
+    body = "{" + '"rates": {' + ", ".join(f'"T{i}": {v}' for i, v in enumerate(values)) + "}}"
+    currencies = '{"EUR": {"name": "Euro", "symbol": null}}'
+    r = Refresh(currency_answers(spark, (1, 200, currencies)), rate_answers(spark, (1, "EUR", 200, body)))
+    got = {row["target_currency"]: (row["exchange_rate"], None) for row in r.valid_rates.collect()}
+    got.update({row["target_currency"]: (None, row["reason"]) for row in r.rate_rejects.collect()})
+    usable, entries = model.rate_entries(body)
+    assert usable and json.loads(body, parse_constant=lambda t: t)
+    assert got == {k: model.rate_value(kind, text) for k, kind, text in entries}
