@@ -76,8 +76,8 @@ class Refresh:
 
     def prepare(self) -> "Refresh":
         """Materialize the intermediates all steps share, so steps can then run side by side."""
-        shared = (self.currency_checks, self.rate_docs, self.rate_checks)
-        assert all(df is not None for df in shared)
+        # Reading each cached property once computes and keeps it.
+        self._prepared = (self.currency_checks, self.rate_docs, self.rate_checks)
         return self
 
     @cached_property
