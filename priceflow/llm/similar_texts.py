@@ -12,7 +12,7 @@ is still apart is compared. No link between components is lost, and no group is
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from priceflow.llm.components import components
+from priceflow.llm.components import components, ordered
 from priceflow.llm.hashing import NO_SPACE, chosen_bits, gram_hashes, hashed_texts, mixed
 from priceflow.llm.rows import bitmap_of, texts, written
 
@@ -141,41 +141,69 @@ def remaining_pairs(shared: DataFrame, members: DataFrame, percent: int) -> Data
     return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
 
 
-def suffix_bound(one: np.ndarray, other: np.ndarray) -> int:
-    """At most so many shingles are shared: those that both sets have in each of 16 ranges of values."""
-    edges = np.arange(1, 16, dtype=np.uint64) << np.uint64(60)
-    counts = [np.diff(np.searchsorted(own, edges), prepend=0, append=len(own)) for own in (one, other)]
-    return int(np.minimum(*counts).sum())
-
-
-def similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
-    """Whether two sorted sets reach the similarity."""
-    both = len(one) + len(other)
-    if (100 + percent) * suffix_bound(one, other) < percent * both:
-        return False
+def common(one: np.ndarray, other: np.ndarray) -> int:
+    """How many values two sorted arrays of distinct values share."""
     merged = np.concatenate([one, other])
     merged.sort(kind="stable")
-    shared = int((merged[1:] == merged[:-1]).sum())
-    return 100 * shared >= percent * (both - shared)
+    return int((merged[1:] == merged[:-1]).sum())
+
+
+def suffix(own: np.ndarray) -> np.ndarray:
+    """The quarter of a set with the smallest hashes, cut to 16 bits each: enough to rule out most pairs.
+
+    Values that fall together by the cut make the filter weaker, never wrong.
+    """
+    quarter = own[: np.searchsorted(own, np.uint64(1 << 62))]
+    return np.unique((quarter >> np.uint64(46)).astype(np.uint16))
+
+
+def may_be_similar(one: np.ndarray, other: np.ndarray, sizes: tuple[int, int], percent: int) -> bool:
+    """Suffix filter: what the quarters share, with all of the rest, bounds what the sets share."""
+    rest = min(size - len(part) for size, part in zip(sizes, (one, other), strict=True))
+    return (100 + percent) * (common(one, other) + rest) >= percent * sum(sizes)
+
 
+def similar(one: np.ndarray, other: np.ndarray, sizes: tuple[int, int], percent: int) -> bool:
+    """Whether two whole sets reach the similarity."""
+    return (100 + percent) * common(one, other) >= percent * sum(sizes)
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets reach the similarity; each pair is looked at once."""
-    pairs = written(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-    one = sets.select(F.col("node").alias("a"), F.col("own").alias("one"))
-    other = sets.select(F.col("node").alias("b"), F.col("own").alias("other"))
+
+def compared(pairs: DataFrame, sets: DataFrame, column: str, kind: type, test: Callable[..., bool], percent: int) -> DataFrame:
+    """The pairs that pass a test of their nodes' sets in ``column``."""
+    one, other = (
+        sets.select(F.col("node").alias(end), F.struct("n_shingles", F.col(column).alias("own")).alias(side)) for end, side in (("a", "one"), ("b", "other"))
+    )
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            both = zip(batch.column("one"), batch.column("other"), strict=True)
-            near = [similar(*(np.frombuffer(side.as_buffer(), np.uint64) for side in sides), percent) for sides in both]
-            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+            passed = []
+            for sides in zip(batch.column("one").to_pylist(), batch.column("other").to_pylist(), strict=True):
+                owns = [np.frombuffer(side["own"], kind) for side in sides]
+                passed.append(test(*owns, tuple(side["n_shingles"] for side in sides), percent))
+            yield batch.select(["a", "b"]).filter(pa.array(passed, pa.bool_()))
+
+    return written(pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(keep, "a long, b long"), "compared")
+
 
-    return written(pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(keep, "a long, b long"), "links")
+def verified(pairs: DataFrame, rows: DataFrame, quarters: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs whose sets reach the similarity; each pair is looked at once.
+
+    Whole sets are made again from the texts, and only for pairs that pass the suffix filter.
+    """
+    pairs = written(ordered(pairs), "pairs")
+    likely = compared(pairs, quarters, "suffix", np.uint16, may_be_similar, percent)
+    if likely.isEmpty():
+        return likely
+    nodes = likely.select(F.explode(F.array("a", "b")).alias("node"))
+    sets = shingle_sets(rows, size, bitmap_of(nodes, "node", 23), whole=True).where("own is not null")
+    return compared(likely, sets.select("node", "n_shingles", "own").dropDuplicates(["node"]), "own", np.uint64, similar, percent)
 
 
-def shingle_sets(rows: DataFrame, size: int, wanted: bytes) -> DataFrame:
-    """``doc_id, text_hash, n_shingles, node`` of every text, and its sorted set where the bitmap may name its node."""
+def shingle_sets(rows: DataFrame, size: int, wanted: bytes, whole: bool) -> DataFrame:
+    """``doc_id, text_hash, n_shingles, node`` of every text.
+
+    Where the bitmap may name the node, ``own`` is its sorted set: the ``whole`` one, or the part for the suffix filter.
+    """
     shared = rows.sparkSession.sparkContext.broadcast(wanted)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,7 +215,7 @@ def shingle_sets(rows: DataFrame, size: int, wanted: bytes) -> DataFrame:
                 sizes.append(len(own))
                 nodes.append(node if len(own) else None)
                 asked = len(own) and chosen_bits(np.array([node]).view(np.uint64), bitmap)[0]
-                sets.append(own.tobytes() if asked else None)
+                sets.append((own if whole else suffix(own)).tobytes() if asked else None)
             arrays = [*batch.columns[:2], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(sets, pa.binary())]
             yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "text_hash", "n_shingles", "node", "own"])
 
@@ -206,11 +234,11 @@ def similar_texts(
     """
     rows = texts(docs, id_column, text_column).select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     shared, pairs = first_pairs(prefix_rows(rows, shingle_words, percent, shingle_counts(rows, shingle_words)), percent)
-    sets = written(shingle_sets(rows, shingle_words, bitmap_of(shared, "node", 23)), "sets")
-    distinct = sets.where("own is not null").dropDuplicates(["node"]).select("node", "own")
-    links = verified(pairs, distinct, percent)
+    sets = written(shingle_sets(rows, shingle_words, bitmap_of(shared, "node", 23), whole=False), "sets")
+    quarters = sets.where("own is not null").select("node", "n_shingles", F.col("own").alias("suffix")).dropDuplicates(["node"])
+    links = verified(pairs, rows, quarters, shingle_words, percent)
     members = components(links)
-    more = verified(remaining_pairs(shared, members, percent), distinct, percent)
+    more = verified(remaining_pairs(shared, members, percent), rows, quarters, shingle_words, percent)
     if not more.isEmpty():
         members = components(links.unionByName(more))
     known = sets.select("doc_id", "text_hash", "n_shingles", "node").join(members, "node", "left").withColumn("component", F.coalesce("component", "node"))
