@@ -24,8 +24,7 @@ from pyspark.sql import SparkSession
 from priceflow.operators.ingest import order_by_list, order_by_name
 from priceflow.plans.ingest_job import IngestStopped, run_ingest
 from priceflow.plans.publish import NOK_VIEW, publish_views
-from priceflow.plans.refresh_job import run_refresh
-from priceflow.schemas import RATES
+from priceflow.plans.refresh_job import run_refresh, stored_rates
 from priceflow.session import configure
 from priceflow.sources.change_files import read_change_folder
 from priceflow.sources.landed import Landed
@@ -67,12 +66,7 @@ def _batch(spark: SparkSession, args, landed: Landed) -> None:
 
 def _view(spark: SparkSession, args, landed: Landed) -> None:
     store = _store(spark, args, landed)
-    try:
-        rates = spark.read.schema(RATES).parquet(f"{args.root}/reference/currency_conversion_rates")
-    except Exception:
-        log.warning("no rates table yet; every price will be null")
-        rates = spark.createDataFrame([], RATES)
-    view = publish_views(store.table(), rates)[NOK_VIEW]
+    view = publish_views(store.table(), stored_rates(spark, f"{args.root}/reference"))[NOK_VIEW]
     view.write.mode("overwrite").parquet(f"{args.root}/views/{NOK_VIEW}")
 
 

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from priceflow.schemas import CHANGE_COLUMNS, PRICE_TYPE
 
 # 32 hex digits grouped 8-4-4-4-12, in any case.
-ID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+ID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 # A plain decimal number: optional sign, digits with an optional point, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # ISO-8601 date and time with seconds, optional fraction and a mandatory offset.
-INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 # Leading or trailing white space (spaces, tabs, line breaks).
 _EDGE_SPACE = r"^\s+|\s+$"
@@ -39,7 +39,12 @@ def decimal_of(c: str | Column, precision: int, scale: int, trim: bool = True) -
     """Exact decimal from text, rounded half away from zero; null when unreadable or too large."""
     c = _col(c)
     text = F.regexp_replace(c, _EDGE_SPACE, "") if trim else c
-    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast(f"decimal({precision},{scale})"))
+    kind = f"decimal({precision},{scale})"
+    # An exponent of five digits or more decides the value alone; writing such a number out could take a task minutes.
+    far = text.rlike(r"[eE][+-]?0*[1-9][0-9]{4}")
+    vanishes = text.rlike(r"[eE]-") | ~text.rlike(r"^[^eE]*[1-9]")
+    value = F.when(~far, text.try_cast(kind)).when(vanishes, F.lit(0).cast(kind))
+    return F.when(text.rlike(DECIMAL_PATTERN), value)
 
 
 def price_of(c: str | Column) -> Column:

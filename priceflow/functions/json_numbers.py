@@ -88,6 +88,10 @@ def member_entries_of(text: str | None, member: str) -> tuple[bool, list | None]
     for k, v in found:
         kind, raw = _kind(v)
         entries.append({"key": k, "kind": kind, "text": raw})
+    try:
+        "".join(part for entry in entries for part in (entry["key"], entry["text"] or "")).encode()
+    except UnicodeEncodeError:  # half of a surrogate pair is no text
+        return False, None
     return True, entries
 
 

@@ -136,7 +136,9 @@ def _fold(cp0: int, advance_from: str):
                 after = max(cp, mark) if mark is not None else cp
                 out.append((r.file_name, r.file_seq, APPLIED, r.rows, cp, after))
                 cp = after
-        return pd.DataFrame(out, columns=[f.name for f in _FOLD_OUT.fields])
+        folded = pd.DataFrame(out, columns=[f.name for f in _FOLD_OUT.fields], dtype=object)
+        # Nullable integers: instants in microseconds do not fit into floats.
+        return folded.astype({"file_seq": "Int32", "rows": "Int64", "before_us": "Int64", "after_us": "Int64"})
 
     return run
 
@@ -291,12 +293,13 @@ def plan_files(
     summary = file_summaries(conformed, ordered_manifest, advance_from)
     folded = (
         summary.withColumn("_one", F.lit(0))
+        .withColumns({c: F.col(c).cast("string") for c in ("max_u", "max_s", "fail_at")})
         .groupBy("_one")
         .applyInPandas(_fold(to_micros(checkpoint), advance_from), _FOLD_OUT)
     )
     plan = folded.join(
-        ordered_manifest.select("file_name", header_ok(F.col("header")).alias("header_ok")),
-        "file_name",
+        ordered_manifest.select("file_name", F.col("file_seq").cast("int"), header_ok(F.col("header")).alias("header_ok")),
+        ["file_name", "file_seq"],
     ).select(
         "file_name",
         "file_seq",

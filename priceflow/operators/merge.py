@@ -138,15 +138,15 @@ def compact_newest(
     columns: list[str],
     order: list[Column],
 ) -> DataFrame:
-    """Per key, the row with the smallest ``order`` struct over stored (``_source`` 0) and incoming rows.
+    """Per key, the row with the smallest ``order`` struct over stored (``_source`` empty) and incoming rows.
 
-    ``order`` is evaluated over the union, where stored rows carry ``_source = 0``
-    and incoming rows their own ``_source``. A ``min_by`` aggregation combines
+    ``order`` is evaluated over the union, where stored rows have an empty
+    ``_source``, which sorts first, and incoming rows their own. A ``min_by`` aggregation combines
     rows map-side, so a key repeated across a large share of the feed never
     reaches one task whole; stored keys without incoming rows keep their row.
     """
-    union = stored.select(*columns, F.lit(0).alias("_source")).unionByName(
-        incoming.select(*columns, F.col("_source").cast("int"))
+    union = stored.select(*columns, F.lit("").alias("_source")).unionByName(
+        incoming.select(*columns, "_source")
     )
     row = F.struct(*[F.col(c) for c in columns])
     return (

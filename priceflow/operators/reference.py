@@ -23,7 +23,9 @@ def currency_documents(responses: DataFrame) -> DataFrame:
     A response is ok when its status is 200 and its body is one JSON object
     without repeated keys.
     """
-    doc = F.when(F.col("status") == 200, F.try_parse_json("body"))
+    # As the only element of an array, a body with anything after its object does not parse.
+    alone = F.when(F.col("status") == 200, F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))))
+    doc = F.when(F.try_variant_get(alone, "$[1]", "variant").isNull(), F.try_variant_get(alone, "$[0]", "variant"))
     return responses.select("refresh_id", "fetched_at", "status", doc.alias("doc")).withColumn(
         "ok",
         F.coalesce(F.schema_of_variant("doc").startswith("OBJECT"), F.lit(False)),

@@ -27,7 +27,7 @@ from priceflow.operators.ingest import (
 from priceflow.operators.merge import compact_newest, small
 from priceflow.operators.refresh import Refresh
 from priceflow.plans.ingest_job import IngestStopped, run_ingest
-from priceflow.plans.publish import NOK_VIEW, publish_views
+from priceflow.plans.publish import FULL_NOK_VIEW, NOK_VIEW, publish_views
 from priceflow.plans.refresh_job import run_refresh
 from priceflow.schemas import CURRENCIES, ITEM_COLUMNS, RATES
 from priceflow.session import new_work_dir
@@ -127,9 +127,7 @@ def upsert_newer_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Full compaction of the feed into the current table: newest version stamp wins, no checkpoints."""
     landed = _landed(spark, folder)
     typed = ch.typed_changes(landed.price_changes()).filter(F.size("problems") == 0)
-    # Name order over the manifest ranks the feed's files the same way and stays small.
-    ranks = order_by_name(landed.change_files().select("file_name")).withColumnRenamed("file_seq", "_source")
-    incoming = typed.join(small(ranks), "file_name")
+    incoming = typed.withColumnRenamed("file_name", "_source")
     order = [
         -F.unix_micros("system_timestamp"),
         F.col("_source"),
@@ -373,7 +371,7 @@ def nok_price_view(spark: SparkSession, folder: str) -> DataFrame:
 def nok_price_view_full(spark: SparkSession, folder: str) -> DataFrame:
     """The wide conversion view: item columns plus NOK price, rate and target."""
     landed = _landed(spark, folder)
-    return convert_prices(landed.current_prices(), refreshed(landed).rates, all_columns=True)
+    return publish_views(landed.current_prices(), refreshed(landed).rates)[FULL_NOK_VIEW]
 
 
 def prices_in_every_currency(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,6 +47,12 @@ class LandedFiles:
     """Listed file names that do not exist; they are skipped."""
 
 
+def _qualified(spark: SparkSession, folder: str) -> str:
+    """The folder with its file system's scheme and host."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString().rstrip("/")
+
+
 def _folder_path(spark: SparkSession, folder: str) -> str:
     """The folder's absolute path component, as it appears in decoded file URIs."""
     jvm = spark._jvm
@@ -79,6 +85,9 @@ def split_headers(records: DataFrame, folder_path: str) -> tuple[DataFrame, Data
     with the row order inside a partition; the first block of every file starts
     its partition's run of that file, so the smallest id among records of block
     0 is the header. Only one small row per file is aggregated.
+
+    A line with too many or too few fields cannot be bound to the columns, so each of its fields is the whole line: its
+    timestamps are malformed, which fails the file, and reports show the line.
     """
     staged = records.select(
         relative_name(F.col("_metadata.file_path"), folder_path).alias("file_name"),
@@ -106,7 +115,7 @@ def split_headers(records: DataFrame, folder_path: str) -> tuple[DataFrame, Data
     rows = (
         staged.join(F.broadcast(first), "file_name")
         .filter(F.col("_pos") != F.col("_header_pos"))
-        .select("file_name", *CHANGE_COLUMNS)
+        .select("file_name", *(F.coalesce("_malformed", c).alias(c) for c in CHANGE_COLUMNS))
     )
     return restore_empty(rows), headers
 
@@ -157,7 +166,7 @@ def read_change_folder(
         wanted = spark.createDataFrame([(n,) for n in files], "file_name string")
         missing = [r["file_name"] for r in wanted.join(listing, "file_name", "left_anti").collect()]
         listing = listing.join(F.broadcast(wanted.distinct()), "file_name")
-        paths = [f"{base}/{n}" for n in files if n not in set(missing)]
+        paths = [f"{_qualified(spark, folder)}/{n}" for n in dict.fromkeys(files) if n not in set(missing)]
         if not paths:
             empty = spark.createDataFrame([], "file_name string, " + ", ".join(f"{c} string" for c in CHANGE_COLUMNS))
             return LandedFiles(rows=empty, manifest=listing.withColumn("header", F.lit(None).cast("string")), missing=missing)
