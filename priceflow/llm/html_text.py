@@ -14,7 +14,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -121,21 +120,22 @@ def tag_weights(pages: DataFrame, html_column: str = "html") -> dict[str, float]
     Every labelled page counts. The result has a row for each known element at most, as other tags are counted together.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         inside, outside = Counter(), Counter()
         for batch in batches:
-            for html in batch["html"]:
-                blocks = blocks_of(html)
+            for html in batch.column("html"):
+                blocks = blocks_of(html.as_py())
                 if any(block.content for block in blocks):
                     for block in blocks:
                         to = inside if block.content and not block.furniture else outside
                         to.update(tag if tag in KNOWN else "other" for tag in block.tags)
                         to["#word"] += len(block.text.split())
         names = sorted(inside.keys() | outside.keys())
-        yield pd.DataFrame({"tag": names, "inside": [inside[n] for n in names], "outside": [outside[n] for n in names]})
+        columns = [pa.array(names, pa.string()), *(pa.array([side[name] for name in names], pa.int64()) for side in (inside, outside))]
+        yield pa.RecordBatch.from_arrays(columns, names=["tag", "inside", "outside"])
 
     rows = pages.select(F.col(html_column).cast("string").alias("html")).where(F.lower("html").rlike("<(article|main)[ >]"))
-    counts = rows.mapInPandas(count, "tag string, inside long, outside long").groupBy("tag").agg(F.sum("inside"), F.sum("outside"))
+    counts = rows.mapInArrow(count, "tag string, inside long, outside long").groupBy("tag").agg(F.sum("inside"), F.sum("outside"))
     table = {tag: (inside, outside) for tag, inside, outside in counts.collect()}
     all_in, all_out = (1 + sum(row[side] for row in table.values()) for side in (0, 1))
     return {tag: math.log((inside + 1) / all_in) - math.log((outside + 1) / all_out) for tag, (inside, outside) in table.items()}
