@@ -276,6 +276,13 @@ def file_summaries(conformed: DataFrame, ordered_manifest: DataFrame, advance_fr
     return summary
 
 
+def fails_alone(rows: DataFrame, manifest: DataFrame, checkpoint: dt.datetime) -> DataFrame:
+    """Per file of the manifest, whether it would fail if it were the only file of a run: ``file_name``, ``fails``."""
+    alone = file_summaries(conform(rows), manifest.withColumn("file_seq", F.lit(1)), ADVANCE_ALL)
+    fails_at = F.coalesce(F.col("fail_at") > to_micros(checkpoint), F.lit(False))
+    return alone.select("file_name", (F.col("header_bad") | F.col("stamp_bad") | fails_at).alias("fails"))
+
+
 def plan_files(
     conformed: DataFrame,
     ordered_manifest: DataFrame,

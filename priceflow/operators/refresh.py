@@ -16,7 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from priceflow.operators.merge import latest_by
+from priceflow.operators.merge import latest_by, upsert
 from priceflow.operators.quality import duplicate_keys
 from priceflow.session import materialize
 from priceflow.operators.reference import (
@@ -73,6 +73,8 @@ class Refresh:
 
     currency_responses: DataFrame
     rate_responses: DataFrame
+    stored_codes: DataFrame | None = None
+    """Codes (``code``) that earlier refreshes left in the currencies table; rates may name them."""
 
     def prepare(self) -> "Refresh":
         """Materialize the intermediates all steps share, so steps can then run side by side."""
@@ -146,7 +148,11 @@ class Refresh:
 
     @property
     def orphans(self) -> DataFrame:
-        return orphan_rates(self.valid_rates, first_listed(self.valid_currencies))
+        since = first_listed(self.valid_currencies)
+        if self.stored_codes is not None:
+            before_all = self.stored_codes.select("code", F.lit(-(2**63)).cast("bigint").alias("since"))
+            since = since.unionByName(before_all).groupBy("code").agg(F.min("since").alias("since"))
+        return orphan_rates(self.valid_rates, since)
 
     @property
     def refresh_log(self) -> DataFrame:
@@ -268,3 +274,34 @@ class Refresh:
             [F.col("refresh_id")],
             ["exchange_rate"],
         )
+
+    def currencies_over(self, stored: DataFrame) -> DataFrame:
+        """The stored currencies with these refreshes applied; codes they lack stay."""
+        return upsert(stored, self.currencies, ["code"])
+
+    def rates_over(self, stored: DataFrame) -> DataFrame:
+        """The stored rates with these refreshes applied; pairs they lack, and all pairs after a rejected batch, stay."""
+        return upsert(stored, self.rates, ["base_currency", "target_currency"])
+
+    def rates_in_force(self, target: str = "NOK") -> DataFrame:
+        """Per base currency, which rate to ``target`` was in force when: ``base_currency, exchange_rate, since, until``.
+
+        At any instant the greatest refresh fetched by then counts. ``until`` is exclusive, and null for the last rate.
+        """
+        from pyspark.sql.window import Window
+
+        fetched = self.currency_responses.select("refresh_id", F.col("fetched_at").alias("since"))
+        rates = self.accepted_rates.filter(F.col("target_currency") == F.lit(target)).select(
+            "refresh_id", "base_currency", "exchange_rate"
+        )
+        # A base has at most one such rate per refresh, so its windows are bounded by the number of refreshes.
+        by_time = Window.partitionBy("base_currency").orderBy("since")
+        latest = rates.join(fetched, "refresh_id").groupBy("base_currency", "since").agg(
+            F.max(F.struct("refresh_id", "exchange_rate")).alias("latest")
+        )
+        return latest.select(
+            "base_currency",
+            F.max("latest").over(by_time)["exchange_rate"].alias("exchange_rate"),
+            "since",
+            F.lead("since").over(by_time).alias("until"),
+        )

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from priceflow.operators import changes as ch
 from priceflow.operators.checkpoints import checkpoint_value
 from priceflow.operators.checkpoints import latest_checkpoint as latest_checkpoint_rows
-from priceflow.operators.convert import convert_prices, prices_in_every_currency as every_currency
+from priceflow.operators.convert import convert_at, convert_prices, prices_in_every_currency as every_currency
 from priceflow.operators.convert import unconverted_items as unconverted
 from priceflow.operators.ingest import (
     ADVANCE_ADMITTED,
     ADVANCE_ALL,
     IngestResult,
+    fails_alone,
     ingest,
     order_by_arrival,
     order_by_name,
@@ -29,8 +30,9 @@ from priceflow.operators.refresh import Refresh
 from priceflow.plans.ingest_job import IngestStopped, run_ingest
 from priceflow.plans.publish import FULL_NOK_VIEW, NOK_VIEW, publish_views
 from priceflow.plans.refresh_job import run_refresh
-from priceflow.schemas import CURRENCIES, ITEM_COLUMNS, RATES
+from priceflow.schemas import CHANGE_COLUMNS, CURRENCIES, ITEM_COLUMNS, RATES
 from priceflow.session import new_work_dir
+from priceflow.sources.change_files import parse_change_lines
 from priceflow.sources.landed import Landed
 from priceflow.sources.snapshots import read_csv, write_csv
 from priceflow.sources.tables import ItemStore
@@ -118,6 +120,22 @@ def change_file_manifest(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def price_changes_malformed(spark: SparkSession, folder: str) -> DataFrame:
+    """Per partner change file, its rows with too many or too few fields, and whether the ingest would fail on it."""
+    landed = _landed(spark, folder)
+    rows, manifest = parse_change_lines(landed.change_lines())
+    wanted = len(CHANGE_COLUMNS)
+    counts = rows.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("fields") > wanted).alias("too_many"),
+        F.count_if(F.col("fields") < wanted).alias("too_few"),
+    )
+    failing = fails_alone(rows, manifest, checkpoint_value(landed.checkpoint_log()))
+    return failing.join(counts, "file_name", "left").select(
+        "file_name", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows", "too_many", "too_few")], "fails"
+    )
+
+
 def latest_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
     """Per pipeline name of the log, its most recently written row."""
     return latest_checkpoint_rows(_landed(spark, folder).checkpoint_log())
@@ -374,6 +392,15 @@ def nok_price_view_full(spark: SparkSession, folder: str) -> DataFrame:
     return publish_views(landed.current_prices(), refreshed(landed).rates)[FULL_NOK_VIEW]
 
 
+def nok_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every price the batch ingest made current, in NOK at the rate in force when the price was set."""
+    landed = _landed(spark, folder)
+    run = planned(landed)
+    current = run.admitted_changes.filter(F.col("outcome").isin("inserted", "updated"))
+    prices = current.select("id", "system_timestamp", "updated_at", "price", "currency")
+    return convert_at(prices, refreshed(landed).rates_in_force("NOK")).withColumnRenamed("price_in_target", "price_in_nok")
+
+
 def prices_in_every_currency(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored price in every currency its own currency has a direct rate to."""
     landed = _landed(spark, folder)

@@ -86,8 +86,8 @@ def split_headers(records: DataFrame, folder_path: str) -> tuple[DataFrame, Data
     its partition's run of that file, so the smallest id among records of block
     0 is the header. Only one small row per file is aggregated.
 
-    A line with too many or too few fields cannot be bound to the columns, so each of its fields is the whole line: its
-    timestamps are malformed, which fails the file, and reports show the line.
+    A line with too many fields cannot be bound to the columns, so each of its fields is the whole line: its timestamps
+    are malformed, which fails the file, and reports show the line. The last fields that a short line lacks are null.
     """
     staged = records.select(
         relative_name(F.col("_metadata.file_path"), folder_path).alias("file_name"),
@@ -115,11 +115,40 @@ def split_headers(records: DataFrame, folder_path: str) -> tuple[DataFrame, Data
     rows = (
         staged.join(F.broadcast(first), "file_name")
         .filter(F.col("_pos") != F.col("_header_pos"))
-        .select("file_name", *(F.coalesce("_malformed", c).alias(c) for c in CHANGE_COLUMNS))
+        .select("file_name", *bound_fields(F.col("_malformed")))
     )
     return restore_empty(rows), headers
 
 
+def field_count(line: Column) -> Column:
+    """How many fields a CSV line has: its commas outside double quotes, and one."""
+    outside = F.regexp_replace(line, '"[^"]*"', "")
+    return F.length(outside) - F.length(F.replace(outside, F.lit(","), F.lit(""))) + 1
+
+
+def bound_fields(malformed: Column) -> list[Column]:
+    """The seven fields of a parsed line, each the whole line if it has too many."""
+    too_long = F.when(field_count(malformed) > len(CHANGE_COLUMNS), malformed)
+    return [F.coalesce(too_long, F.col(c)).alias(c) for c in CHANGE_COLUMNS]
+
+
+def parse_change_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Change rows and a manifest from files kept as lines: ``file_name``, ``line_id`` (their order) and ``line``.
+
+    Blank lines are ignored. The first other line of a file is its header, null if there is none. Rows have ``file_name``,
+    ``fields`` (how many the line has) and the seven text fields, bound as :func:`split_headers` binds them.
+    """
+    filled = F.col("line").rlike(r"\S")
+    manifest = lines.groupBy("file_name").agg(
+        F.min_by("line", F.when(filled, F.col("line_id"))).alias("header"), F.min(F.when(filled, F.col("line_id"))).alias("_header_id")
+    )
+    rows = lines.filter(filled).join(manifest.select("file_name", "_header_id"), "file_name").filter("line_id > _header_id")
+    schema = ", ".join(f"{name} string" for name in READ_SCHEMA.names)
+    parsed = rows.select("file_name", "line", F.from_csv("line", schema, CSV_OPTIONS).alias("_row"))
+    fields = parsed.select("file_name", field_count(F.col("line")).alias("fields"), "_row.*")
+    return restore_empty(fields.select("file_name", "fields", *bound_fields(F.col("_malformed")))), manifest.drop("_header_id")
+
+
 def list_files(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     """Every file under ``folder`` (recursively), empty ones included: ``file_name``, ``landed_at``.
 

@@ -39,6 +39,9 @@ class Landed:
     def change_files(self) -> DataFrame:
         return self._read("change_files").select(*[f.name for f in MANIFEST.fields])
 
+    def change_lines(self) -> DataFrame:
+        return self._read("change_lines").select("file_name", "line_id", "line")
+
     def current_prices(self) -> DataFrame:
         return self._read("current_prices").select(*ITEM_COLUMNS)
 
