@@ -6,7 +6,7 @@ import datetime as dt
 
 from priceflow.operators.ingest import fails_alone
 from priceflow.schemas import CHANGE_HEADER
-from priceflow.sources.change_files import parse_change_lines
+from priceflow.sources.change_files import parse_change_lines, read_change_folder
 
 CHECKPOINT = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
 ID = "0000000{}-0000-0000-0000-000000000000"
@@ -49,3 +49,13 @@ def test_lines_are_counted_and_judged(spark):
         "good": False, "blank first": False, "header only": False, "no text": False, "wrong header": True, "comma in item": True,
         "late comma": True, "short": False, "short but admitted": True, "twice": True, "late twice": False, "no offset": True,
     }
+
+
+def test_files_and_their_lines_give_the_same_rows(spark, tmp_path):
+    names = ["good", "comma in item", "short", "short but admitted"]
+    for name in names:
+        (tmp_path / name).write_text("".join(text + "\n" for text in FILES[name] if text.strip()), encoding="utf-8")
+    lines = [(name, n, text) for name in names for n, text in enumerate(FILES[name])]
+    rows, _ = parse_change_lines(spark.createDataFrame(lines, "file_name string, line_id long, line string"))
+    read = read_change_folder(spark, str(tmp_path)).rows
+    assert sorted(map(str, read.collect())) == sorted(map(str, rows.drop("fields").collect()))
