@@ -5,6 +5,9 @@ with many digits into doubles, which changes their value at 21 decimal
 places. Rates must be taken as written, so this Arrow-batched helper parses a
 document with Python's ``json`` module, keeping number text, and returns the
 entries of one member object. All validation and typing stays in Spark.
+
+Spark's variants also reject an object with a repeated key at any depth;
+:func:`single_object` prepares documents in which only the outermost keys must differ.
 """
 
 from __future__ import annotations
@@ -95,6 +98,44 @@ def member_entries_of(text: str | None, member: str) -> tuple[bool, list | None]
     return True, entries
 
 
+def _refused(token: str):
+    raise ValueError(f"{token} is not JSON")
+
+
+def single_object_of(text: str | None) -> str | None:
+    """``text`` when it is one JSON object without repeated outermost keys, else None.
+
+    Of a key repeated further inside, the last value stays. Numbers are written as 0: callers only ask whether a value is text.
+    """
+    repeats = False
+
+    def members(pairs: list) -> dict:
+        nonlocal repeats
+        found = dict(pairs)
+        repeats = len(found) < len(pairs)  # the outermost object ends last, so its answer stands
+        return found
+
+    if text is None:
+        return None
+    try:
+        doc = json.loads(
+            text, parse_float=lambda _: 0, parse_int=lambda _: 0, parse_constant=_refused, object_pairs_hook=members
+        )
+    except (ValueError, RecursionError):
+        return None
+    return json.dumps(doc) if isinstance(doc, dict) and not repeats else None
+
+
+def single_object(body: Column) -> Column:
+    """:func:`single_object_of` each document of a column."""
+
+    @pandas_udf(StringType())
+    def parse(texts: pd.Series) -> pd.Series:
+        return pd.Series([single_object_of(t) for t in texts], dtype=object)
+
+    return parse(body)
+
+
 def member_entries(body: Column, member: str) -> Column:
     """Struct ``(ok, entries)`` of the object ``member`` in a JSON document column."""
 

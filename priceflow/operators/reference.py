@@ -1,7 +1,7 @@
 """Flatten and validate landed currency-list and exchange-rate answers.
 
-Currency documents are parsed as variants: strings are exact and duplicate
-keys are rejected. Rate documents keep their numbers as written (see
+Currency documents are parsed as variants, which keep strings exact; a repeated
+top-level key makes a document invalid. Rate documents keep their numbers as written (see
 :mod:`priceflow.functions.json_numbers`) and are typed in Spark. Each function
 returns both the rows that pass and what is dropped, with a reason.
 """
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceflow.functions.conform import DECIMAL_PATTERN
-from priceflow.functions.json_numbers import member_entries
+from priceflow.functions.json_numbers import member_entries, single_object
 from priceflow.schemas import RATE_TYPE
 
 # ----------------------------------------------------------------------------- currencies
@@ -21,11 +21,9 @@ def currency_documents(responses: DataFrame) -> DataFrame:
     """Per response: ``refresh_id``, ``fetched_at``, ``status``, ``doc`` (variant) and ``ok``.
 
     A response is ok when its status is 200 and its body is one JSON object
-    without repeated keys.
+    without repeated top-level keys.
     """
-    # As the only element of an array, a body with anything after its object does not parse.
-    alone = F.when(F.col("status") == 200, F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))))
-    doc = F.when(F.try_variant_get(alone, "$[1]", "variant").isNull(), F.try_variant_get(alone, "$[0]", "variant"))
+    doc = F.when(F.col("status") == 200, F.try_parse_json(single_object(F.col("body"))))
     return responses.select("refresh_id", "fetched_at", "status", doc.alias("doc")).withColumn(
         "ok",
         F.coalesce(F.schema_of_variant("doc").startswith("OBJECT"), F.lit(False)),

@@ -1,7 +1,8 @@
 """The ingest as a Structured Streaming job over a landing folder.
 
 The file source hands over one file per micro-batch (or a few, when asked),
-in modification-time (arrival) order. Each micro-batch applies the batch ingest rules to its file
+in modification-time (arrival) order; files with equal times come in the order in
+which the file system lists them, by name on most. Each micro-batch applies the batch ingest rules to its file
 with the table and checkpoint the previous micro-batch published. The store's
 log is the source of truth: a file it already lists as applied is not applied
 again, so a retried micro-batch is a harmless replay and a restarted stream

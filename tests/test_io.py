@@ -10,7 +10,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from priceflow.operators.ingest import ingest, order_by_name
-from priceflow.plans.ingest_job import IngestStopped, run_ingest
+from priceflow.plans.ingest_job import IngestStopped, run_ingest, run_ingest_in_steps
 from priceflow.schemas import CHANGE_HEADER, CURRENCIES, ITEM_PRICES, RATES
 from priceflow.sources.change_files import read_change_folder
 from priceflow.sources.snapshots import read_csv, write_csv
@@ -113,6 +113,21 @@ def test_unpublished_snapshot_stays_invisible_and_rerun_matches(spark):
     assert store.table().count() == 2
 
 
+def test_steps_publish_each_file_and_end_as_one_run(spark):
+    landed = read_change_folder(spark, _landing())
+    whole, steps = (ItemStore(spark, scratch() + "/store") for _ in range(2))
+    run_ingest(whole, landed.rows, order_by_name(landed.manifest))
+    run_ingest_in_steps(steps, landed.rows, order_by_name(landed.manifest))
+    assert sorted(map(str, steps.table().collect())) == sorted(map(str, whole.table().collect()))
+    trails = [
+        store.log().filter("file_name is not null").orderBy("id").select("file_name", "last_system_timestamp", "snapshot_path").collect()
+        for store in (whole, steps)
+    ]
+    assert [r[:2] for r in trails[0]] == [r[:2] for r in trails[1]]
+    assert len({r["snapshot_path"] for r in trails[0]}) == 1
+    assert len({r["snapshot_path"] for r in trails[1]}) == 2
+
+
 def test_failed_run_publishes_earlier_files_then_raises(spark):
     rows = spark.createDataFrame(
         [

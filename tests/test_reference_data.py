@@ -9,6 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from priceflow.operators.convert import convert_prices, prices_in_every_currency, unconverted_items
+from priceflow.operators.reference import currency_documents, currency_entries
 from priceflow.operators.refresh import Refresh
 from priceflow.schemas import CURRENCY_RESPONSES, ITEM_PRICES, RATE_RESPONSES, RATES
 
@@ -61,6 +62,30 @@ def test_currency_entry_validation(spark):
     }
 
 
+def test_currency_body_is_one_object_whose_own_keys_differ(spark):
+    # Made-up bodies.
+    entry = '{"name": "Euro", "symbol": "€"}'
+    bodies = {
+        1: '{"EUR": %s}' % entry,
+        2: '{"EUR": %s} trailing' % entry,
+        3: '{"EUR": %s}{"SEK": %s}' % (entry, entry),
+        4: '{"EUR": %s, "EUR": %s}' % (entry, entry),
+        5: '{"EUR": {"name": "old", "name": "Euro", "symbol": "€"}}',
+        6: '{"EUR": {"name": 5e0, "symbol": "€"}}',
+        7: '[%s]' % entry,
+        8: '{"EUR": {"name": NaN, "symbol": "€"}}',
+        9: None,
+    }
+    responses = spark.createDataFrame(
+        [(k, None, 200, body) for k, body in bodies.items()], "refresh_id long, fetched_at timestamp, status int, body string"
+    )
+    documents = currency_documents(responses)
+    assert sorted(r[0] for r in documents.filter("ok").select("refresh_id").collect()) == [1, 5, 6]
+    found = {r["refresh_id"]: (r["name"], r["symbol"], r["reason"]) for r in currency_entries(documents).collect()}
+    assert found[1] == found[5] == ("Euro", "€", None)
+    assert found[6][2] == "name_not_text"
+
+
 def test_rate_validation_keeps_written_digits(spark):
     currencies = '{"NOK": {"name": "Krone", "symbol": "kr"}, "EUR": {"name": "Euro", "symbol": null}}'
     body = (
