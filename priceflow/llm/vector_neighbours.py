@@ -1,14 +1,11 @@
-"""Near-duplicate embeddings by sorted projection passes.
+"""Near-duplicate embeddings by comparing all vectors of a label, block against block.
 
-In each pass the vectors are ordered by the concatenated signs of random projections, and each is
-compared with a bounded window of those after it. Verified pairs of all passes are united into components. Inside a
-component, which holds every link found, all links are then counted block against block.
+No order or projection tells all close vectors of many dimensions from the others, so every pair is compared. The time grows
+with the square of a label's distinct vectors; a task holds two blocks, whatever the size of the label.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -25,79 +22,58 @@ def unit_rows(vectors: pd.Series) -> np.ndarray:
     return found / np.linalg.norm(found, axis=1, keepdims=True)
 
 
-def sort_keys(units: np.ndarray, seed: int) -> np.ndarray:
-    """63 signs of random projections of each vector, as one number."""
-    planes = np.random.default_rng([seed, units.shape[1]]).standard_normal((units.shape[1], 63))
-    return (units @ planes > 0) @ (1 << np.arange(62, -1, -1, dtype=np.int64))
-
-
-def window_links(vectors: DataFrame, similarity: float, passes: int, window: int) -> DataFrame:
-    """Verified links ``a, b`` between vectors that come within ``window`` places of each other in some pass."""
-
-    def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for _, part in batch.groupby("dims"):
-                units = unit_rows(part["vector"])
-                for number in range(passes):
-                    yield part.assign(turn=number, sort_key=sort_keys(units, number))
+def group_starts(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row and each column of a link matrix, the first row that it is connected with, or -1 without links."""
+    rows, columns = np.full(near.shape[0], -1), np.full(near.shape[1], -1)
+    for start in np.flatnonzero(near.any(axis=1)):
+        reached = np.array([start]) if rows[start] < 0 else np.array([], dtype=np.int64)
+        while len(reached):  # each row and column is followed once
+            rows[reached] = start
+            across = np.flatnonzero(near[reached].any(axis=0) & (columns < 0))
+            columns[across] = start
+            reached = np.flatnonzero(near[:, across].any(axis=1) & (rows < 0))
+    return rows, columns
 
-    columns = "node long, label string, dims int, vector array<double>"
-    rows = vectors.select("node", "label", "dims", "vector").mapInPandas(keyed, f"{columns}, turn int, sort_key long")
-    order = ["turn", "label", "dims", "sort_key", "node"]
 
-    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last = None
-        for batch in batches:
-            fresh = 0 if last is None else len(last)
-            both = batch if last is None else pd.concat([last, batch], ignore_index=True)
-            for _, part in both.groupby(["turn", "label", "dims"], sort=False):
-                units, nodes, places = unit_rows(part["vector"]), part["node"].to_numpy(), part.index.to_numpy()
-                for gap in range(1, min(window, len(part) - 1) + 1):
-                    near = np.einsum("ij,ij->i", units[:-gap], units[gap:]) >= similarity
-                    near &= places[gap:] >= fresh
-                    if near.any():
-                        yield pd.DataFrame({"a": nodes[:-gap][near], "b": nodes[gap:][near]})
-            last = both.tail(window).reset_index(drop=True)
+def compared(vectors: DataFrame, similarity: float, block_size: int) -> DataFrame:
+    """``node, near, start``: every vector against all others of its label and length.
 
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(compared, "a long, b long")
-
-
-def link_counts(members: DataFrame, similarity: float, block_size: int = 1024) -> DataFrame:
-    """``node, near``: the copies of all other vectors of its component that reach ``similarity``.
-
-    ``members`` has ``node, component, copies, vector``. A component is cut into blocks of bounded size, and each
-    pair of blocks is one small matrix product; no pair of vectors becomes a row.
+    Vectors are cut into blocks of about ``block_size``, and each pair of blocks is one matrix product. For each pair, a vector
+    has one row if it has links there: the copies that it is linked with, and one vector that these links connect it with. No
+    pair of vectors becomes a row.
     """
-    sizes = written(members.groupBy("component").agg(F.ceil(F.count("*") / block_size).alias("blocks")), "sizes")
-    blocks = written(
-        members.join(sizes, "component")
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-        .groupBy("component", "block")
-        .agg(F.collect_list(F.struct("node", "copies", "vector")).alias("rows")),
-        "blocks",
+    sizes = written(vectors.groupBy("label", "dims").agg(F.ceil(F.count("*") / block_size).alias("blocks")), "sizes")
+    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    dealt = (
+        vectors.join(sizes, ["label", "dims"])
+        .select("label", "dims", "node", "copies", "vector", block.alias("block"), F.explode(F.expr("sequence(0L, blocks - 1)")).alias("other"))
+        .withColumns({"one": F.least("block", "other"), "two": F.greatest("block", "other")})
     )
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for one, other, same in zip(batch["one"], batch["other"], batch["same"], strict=True):
-                left, right = pd.DataFrame(list(one)), pd.DataFrame(list(other))
-                near = unit_rows(left["vector"]) @ unit_rows(right["vector"]).T >= similarity
-                if same:
-                    np.fill_diagonal(near, False)
-                yield pd.DataFrame({"node": left["node"], "near": near @ right["copies"].to_numpy()})
-                if not same:
-                    yield pd.DataFrame({"node": right["node"], "near": left["copies"].to_numpy() @ near})
-
-    pairs = blocks.alias("x").join(blocks.alias("y"), F.expr("x.component = y.component and x.block <= y.block"))
-    products = pairs.select(F.col("x.rows").alias("one"), F.col("y.rows").alias("other"), F.expr("x.block = y.block").alias("same"))
-    return products.mapInPandas(counted, "node long, near long").groupBy("node").agg(F.sum("near").alias("near"))
+    def linked(pair: pd.DataFrame) -> pd.DataFrame:
+        same = pair["one"].iloc[0] == pair["two"].iloc[0]
+        left = pair[pair["block"] == pair["one"]]
+        right = left if same else pair[pair["block"] == pair["two"]]
+        if left.empty or right.empty:
+            return pd.DataFrame({"node": [], "near": [], "start": []}, dtype=np.int64)
+        units = unit_rows(left["vector"])
+        near = units @ (units if same else unit_rows(right["vector"])).T >= similarity
+        nodes, copies = left["node"].to_numpy(), left["copies"].to_numpy()
+        if same:
+            np.fill_diagonal(near, True)  # a vector's row and its column belong together
+        rows, columns = group_starts(near)
+        found = [pd.DataFrame({"node": nodes, "near": near @ right["copies"].to_numpy() - same * copies, "start": nodes[rows]})]
+        if not same:
+            found.append(pd.DataFrame({"node": right["node"].to_numpy(), "near": copies @ near, "start": nodes[columns]}))
+        return pd.concat(found).query("near > 0")
+
+    return dealt.groupBy("label", "dims", "one", "two").applyInPandas(linked, "node long, near long, start long")
 
 
 def near_vectors(
     embeddings: DataFrame,
     similarity: float = 0.98,
-    passes: int = 16,
-    window: int = 32,
+    block_size: int = 1024,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     label_column: str = "label",
@@ -124,10 +100,12 @@ def near_vectors(
         .select(F.monotonically_increasing_id().alias("node"), F.size("vector").alias("dims"), "*"),
         "vectors",
     )
-    joined = components(window_links(distinct, similarity, passes, window))
-    members = written(distinct.join(joined, "node").select("node", "component", "copies", "first_id", "label", "vector"), "members")
-    firsts = written(members.groupBy("component").agg(F.min("first_id").alias("component_id")), "firsts")
-    linked = members.join(link_counts(members, similarity), "node").join(firsts, "component").select("node", "near", "component_id")
+    links = written(compared(distinct, similarity, block_size), "links")
+    joined = components(links.select(F.col("node").alias("a"), F.col("start").alias("b")))
+    members = written(distinct.select("node", "first_id").join(joined, "node"), "members")
+    firsts = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    counts = links.groupBy("node").agg(F.sum("near").alias("near"))
+    linked = members.join(counts, "node").join(firsts, "component").select("node", "near", "component_id")
     known = written(
         distinct.join(linked, "node", "left").select(
             "label",
