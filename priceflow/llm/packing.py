@@ -4,7 +4,8 @@ Documents are tokenized, cut only where longer than a sequence, and dealt evenly
 packing problems of bounded size. Each problem is evolved on several islands, which are
 separate tasks. A solution is a list of bins; crossover puts whole well-filled bins of one parent
 into the other, drops the bins that then repeat a document, and best-fits the documents so
-displaced. Between epochs each island passes its best solution to the next.
+displaced. Between epochs each island passes its best solution to the next. Islands go on until further
+children bring nothing better, and epochs until no sequence is saved.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ import random
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from itertools import count
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -77,6 +80,24 @@ def best_fit(lengths: list[int], items: list[int], bins: Bins, capacity: int) ->
             insort(free, (room - lengths[item], number))
 
 
+def close_fit(lengths: list[int], items: list[int], bins: Bins, capacity: int) -> None:
+    """Put ``items`` into new bins, one bin after another: the longest one left, then the one or two that fill the room best."""
+    order = np.array(sorted(items, key=lengths.__getitem__), dtype=np.int64)
+    left = np.array([lengths[i] for i in order], dtype=np.int64)
+    while len(order):
+        bin_, room = [int(order[-1])], capacity - left[-1]
+        order, left = order[:-1], left[:-1]
+        while fitting := int(np.searchsorted(left, room, "right")):
+            own = left[:fitting]
+            partner = np.minimum(np.searchsorted(own, room - own, "right"), np.arange(fitting)) - 1  # a shorter one, or -1
+            longest = fitting - 1 - int(np.argmax((own + np.where(partner >= 0, own[partner], 0))[::-1]))
+            taken = [longest, *partner[longest : longest + 1][partner[longest : longest + 1] >= 0]]
+            bin_ += order[taken].tolist()
+            room -= left[taken].sum()
+            order, left = np.delete(order, taken), np.delete(left, taken)
+        bins.append(bin_)
+
+
 def crossover(lengths: list[int], one: Bins, other: Bins, capacity: int, rng: random.Random) -> Bins:
     """``one`` with some well-filled bins of ``other``; documents displaced by them are best-fitted again.
 
@@ -107,31 +128,29 @@ def quality(lengths: list[int], bins: Bins, capacity: int) -> tuple[int, float]:
     return len(bins), -sum((sum(lengths[i] for i in bin_) / capacity) ** 2 for bin_ in bins)
 
 
-def evolve(lengths: list[int], population: list[Bins], capacity: int, offspring: int, seed: int) -> Bins:
-    """The best packing after some generations; ends at once when no packing can have fewer bins."""
+def evolve(lengths: list[int], population: list[Bins], capacity: int, patience: int, seed: int) -> Bins:
+    """The best packing once ``patience`` children in a row are no better; ends at once when none can have fewer bins."""
     rng, least = random.Random(seed), -(-sum(lengths) // capacity)
     if not population:
         first: Bins = []
         best_fit(lengths, list(range(len(lengths))), first, capacity)
         population = [first]
-        if len(first) > least:  # a second founder, from a shuffled part of the documents
-            second: Bins = []
-            items = list(range(len(lengths)))
-            rng.shuffle(items)
-            best_fit(lengths, items[: len(items) // 2], second, capacity)
-            best_fit(lengths, items[len(items) // 2 :], second, capacity)
-            population.append(second)
-
-    def rank(bins: Bins) -> tuple[int, float]:
-        return quality(lengths, bins, capacity)
-
-    for _ in range(offspring):
-        population = sorted(population, key=rank)[:4]
-        if len(population[0]) <= least:
-            break
-        one, other = rng.choice(population), rng.choice(population)
-        population.append(crossover(lengths, one, other, capacity, rng))
-    return min(population, key=rank)
+        if len(first) > least:  # more founders, which suit pieces of which few fit into a bin
+            items = sorted(range(len(lengths)), key=lengths.__getitem__, reverse=True)
+            for eighth in range(8):
+                cut, more = len(items) * eighth // 8, []
+                best_fit(lengths, items[:cut], more, capacity)
+                close_fit(lengths, items[cut:], more, capacity)
+                population.append(more)
+
+    ranked = sorted(((quality(lengths, bins, capacity), bins) for bins in population), key=itemgetter(0))
+    idle = 0
+    while idle < patience and len(ranked[0][1]) > least:
+        child = crossover(lengths, rng.choice(ranked)[1], rng.choice(ranked)[1], capacity, rng)
+        best = ranked[0][0]
+        ranked = sorted([*ranked, (quality(lengths, child, capacity), child)], key=itemgetter(0))[:4]
+        idle = 0 if ranked[0][0] < best else idle + 1
+    return ranked[0][1]
 
 
 def pack(
@@ -141,8 +160,7 @@ def pack(
     end_id: int = 0,
     problem_size: int = 6000,
     islands: int = 2,
-    epochs: int = 2,
-    offspring: int = 8,
+    patience: int = 24,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -162,14 +180,18 @@ def pack(
         F.lit(-1).alias("bin"),
         F.lit(0).cast("long").alias("offset"),
     )
-    for epoch in range(epochs):
-        state = written(state.groupBy("problem", "island").applyInPandas(island_epoch(capacity, offspring, epoch), state.schema), "islands")
-        if epoch < epochs - 1:
-            guests = state.withColumn("island", (F.col("island") + 1) % islands).withColumn("origin", F.lit(1))
-            state = state.unionByName(guests)
-
-    used = state.groupBy("problem", "island").agg(F.max("bin").alias("bins"))
-    best = used.groupBy("problem").agg(F.min_by("island", F.struct("bins", "island")).alias("island"))
+    fewest = None
+    for epoch in count():
+        state = written(state.groupBy("problem", "island").applyInPandas(island_epoch(capacity, patience, epoch), state.schema), "islands")
+        used = state.groupBy("problem", "island").agg(F.max("bin").alias("bins"))
+        best = used.groupBy("problem").agg(F.min_by("island", F.struct("bins", "island")).alias("island"), F.min("bins").alias("bins"))
+        sequences = best.agg(F.sum("bins")).first()[0]
+        if sequences is None or fewest is not None and sequences >= fewest:
+            break
+        fewest = sequences
+        guests = state.withColumn("island", (F.col("island") + 1) % islands).withColumn("origin", F.lit(1))
+        state = state.unionByName(guests)
+
     return state.join(best, ["problem", "island"]).select(
         "doc_id",
         "piece",
@@ -181,7 +203,7 @@ def pack(
     )
 
 
-def island_epoch(capacity: int, offspring: int, epoch: int):
+def island_epoch(capacity: int, patience: int, epoch: int):
     """The function that evolves one island's packings: its own (origin 0) and the one passed to it (origin 1)."""
 
     def step(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
@@ -190,7 +212,7 @@ def island_epoch(capacity: int, offspring: int, epoch: int):
         lengths = packings[0]["length"].tolist()
         population = [bins_of(part["bin"].tolist()) for part in packings if part["bin"].iloc[0] >= 0]
         bin_of, offset = np.empty(len(lengths), dtype="int32"), np.empty(len(lengths), dtype="int64")
-        for number, items in enumerate(evolve(lengths, population, capacity, offspring, seed=hash((*map(int, key), epoch)))):
+        for number, items in enumerate(evolve(lengths, population, capacity, patience, seed=hash((*map(int, key), epoch)))):
             at = 0
             for item in items:
                 bin_of[item], offset[item] = number, at
