@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from priceflow.llm.byte_bpe import decode_tokens, encode_texts
 from priceflow.llm.decontamination import benchmark_hits
 from priceflow.llm.html_text import extract_main_text
 from priceflow.llm.language_model import text_log_probabilities
@@ -111,3 +112,15 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings of equal label with a cosine of 0.98 or more."""
     return near_vectors(table(spark, folder, "embeddings"), similarity=0.98)
+
+
+def document_byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's byte-level tokens and of the text that they decode to."""
+    ranks = tokenizer("byte_bpe_50k.tiktoken")
+    decoded = decode_tokens(encode_texts(table(spark, folder, "documents"), ranks), ranks)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
