@@ -69,7 +69,7 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int], down_to: int = 1) -> list
 class MergeTransducer:
     """Turns bytes into the ids that merging gives, one byte at a time."""
 
-    def __init__(self, ranks: dict[bytes, int], most_states: int = 200_000):
+    def __init__(self, ranks: dict[bytes, int], most_states: int = 50_000):
         self._ranks = ranks
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._beginnings = {token[:k] for token in ranks for k in range(1, len(token))}
@@ -81,18 +81,18 @@ class MergeTransducer:
     def _keep_only(self, *states: tuple[Place, ...]) -> None:
         self._numbers = {state: number for number, state in enumerate(states)}
         self._states = list(states)
-        self._steps: list[dict[int, tuple[int, tuple[int, ...]]]] = [{} for _ in states]
+        self._steps: dict[int, tuple[int, tuple[int, ...]]] = {}  # by 256 times the state, and the byte
 
     def run(self, piece: bytes) -> list[int]:
         """The token ids of a byte string."""
         state, found = 0, []
         for byte in piece:
-            step = self._steps[state].get(byte)
+            step = self._steps.get(state << 8 | byte)
             if step is None:
                 if len(self._states) >= self._most_states:
                     self._keep_only(self._states[0], self._states[state])
                     state = len(self._numbers) - 1
-                step = self._steps[state][byte] = self._step(self._states[state], byte)
+                step = self._steps[state << 8 | byte] = self._step(self._states[state], byte)
             state, emitted = step
             if emitted:
                 found += emitted
@@ -121,7 +121,6 @@ class MergeTransducer:
         number = self._numbers.setdefault(state, len(self._states))
         if number == len(self._states):
             self._states.append(state)
-            self._steps.append({})
         return number, emitted
 
     def _stay_apart(self, left: int, right: int) -> bool:
@@ -180,7 +179,7 @@ def split_pattern() -> str:
 class ByteEncoder:
     """Token ids of texts. Short words are kept with their ids, so that the transducer meets each only once."""
 
-    def __init__(self, definition: tuple[bytes, str], most_words: int = 600_000):
+    def __init__(self, definition: tuple[bytes, str], most_words: int = 300_000):
         ranks, pattern = definition
         self._ranks = parse_ranks(ranks)
         self._transducer = MergeTransducer(self._ranks)
