@@ -22,7 +22,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from priceflow.operators.ingest import order_by_list, order_by_name
-from priceflow.plans.ingest_job import IngestStopped, run_ingest
+from priceflow.plans.ingest_job import DEFAULT_STEP, IngestStopped, run_ingest_in_steps
 from priceflow.plans.publish import NOK_VIEW, publish_views
 from priceflow.plans.refresh_job import run_refresh, stored_rates
 from priceflow.session import configure
@@ -60,8 +60,7 @@ def _batch(spark: SparkSession, args, landed: Landed) -> None:
                 log.warning("listed change file %s does not exist; skipped", r["file_name"])
     else:
         ordered = order_by_name(manifest)
-    result = run_ingest(store, rows, ordered)
-    log.info("ingest done; late rows: %d", result.late.count())
+    run_ingest_in_steps(store, rows, ordered, files_per_step=args.files_per_step)
 
 
 def _view(spark: SparkSession, args, landed: Landed) -> None:
@@ -77,6 +76,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--root", required=True, help="shared folder for the tables the jobs write")
     parser.add_argument("--landing", help="folder of landed CSV change files")
     parser.add_argument("--files", nargs="*", help="change files to apply, in this order")
+    parser.add_argument("--files-per-step", type=int, default=DEFAULT_STEP, help="publish after so many change files")
     parser.add_argument("--seed-from-landed", action="store_true")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")

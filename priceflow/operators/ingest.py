@@ -35,7 +35,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    ArrayType,
     IntegerType,
     LongType,
     StringType,
@@ -53,7 +52,7 @@ from priceflow.operators.changes import (
     second_latest_update,
 )
 from priceflow.operators.checkpoints import to_micros
-from priceflow.operators.merge import DEFAULT_BROADCAST_ROWS, upsert_newer
+from priceflow.operators.merge import DEFAULT_BROADCAST_ROWS, small, upsert_newer
 from priceflow.schemas import CHANGE_COLUMNS, ITEM_COLUMNS
 from priceflow.session import materialize
 
@@ -92,6 +91,18 @@ def order_by_list(manifest: DataFrame, names: list[str]) -> tuple[DataFrame, Dat
     return ordered, missing
 
 
+# Files up to which a scan is told their names.
+NAMED_FILES = 1_000
+
+
+def rows_of(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows of some files. A moderate number of names goes down to the scan, which then passes over other files' rows."""
+    names = [r["file_name"] for r in files.select("file_name").distinct().limit(NAMED_FILES + 1).collect()]
+    if len(names) <= NAMED_FILES:
+        return rows.filter(F.col("file_name").isin(names))
+    return rows.join(small(files.select("file_name").distinct()), "file_name", "left_semi")
+
+
 # --------------------------------------------------------------------------- the fold
 
 _FOLD_OUT = StructType(
@@ -267,12 +278,6 @@ def file_summaries(conformed: DataFrame, ordered_manifest: DataFrame, advance_fr
     )
     if advance_from == ADVANCE_ADMITTED:
         summary = summary.join(_staircase(conformed), "file_name", "left")
-    else:
-        summary = summary.select(
-            "*",
-            F.lit(None).cast(ArrayType(LongType())).alias("stair_u"),
-            F.lit(None).cast(ArrayType(LongType())).alias("stair_s"),
-        )
     return summary
 
 
@@ -288,16 +293,20 @@ def plan_files(
     ordered_manifest: DataFrame,
     checkpoint: dt.datetime,
     advance_from: str = ADVANCE_ALL,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """Per file in order: outcome and the checkpoint before and after it.
 
+    ``summary`` is what :func:`file_summaries` finds, if that is known already; then no change row is read.
+
     The fold runs in one task over one summary row per file (the run's file
     count, not its row count); the result is materialized so later joins
     reuse it.
     """
     if advance_from not in (ADVANCE_ALL, ADVANCE_ADMITTED):
         raise ValueError(f"advance_from must be {ADVANCE_ALL!r} or {ADVANCE_ADMITTED!r}")
-    summary = file_summaries(conformed, ordered_manifest, advance_from)
+    if summary is None:
+        summary = file_summaries(conformed, ordered_manifest, advance_from)
     folded = (
         summary.withColumn("_one", F.lit(0))
         .withColumns({c: F.col(c).cast("string") for c in ("max_u", "max_s", "fail_at")})
@@ -338,7 +347,8 @@ class IngestResult:
     @cached_property
     def admitted(self) -> DataFrame:
         """Typed rows of applied files with ``updated_at`` after their file's checkpoint."""
-        return self.rows.filter(
+        applied = self.files.filter(F.col("outcome") == APPLIED)
+        return rows_of(self.rows, applied).filter(
             (F.col("outcome") == APPLIED) & (F.col("updated_at") > F.col("checkpoint_before"))
         )
 
@@ -520,16 +530,17 @@ def ingest(
     checkpoint: dt.datetime,
     advance_from: str = ADVANCE_ALL,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    summary: DataFrame | None = None,
 ) -> IngestResult:
     """Plan an ingest of ``raw`` change rows over ``stored``, files in ``file_seq`` order.
 
     ``ordered_manifest`` has one row per file to take (``file_name``,
     ``file_seq``, ``header``); rows of files it does not list are ignored.
-    Nothing is written: see :mod:`priceflow.plans.ingest_job` for the job that
-    publishes the table and the log.
+    ``summary`` is passed on to :func:`plan_files`. Nothing is written: see
+    :mod:`priceflow.plans.ingest_job` for the job that publishes the table and the log.
     """
     conformed = conform(raw)
-    files = plan_files(conformed, ordered_manifest, checkpoint, advance_from)
+    files = plan_files(conformed, ordered_manifest, checkpoint, advance_from, summary)
     result = IngestResult(files=files, rows=None, stored=stored, max_broadcast_rows=max_broadcast_rows)
     plan = files.select("file_name", "file_seq", "outcome", "checkpoint_before")
     if result.stats["files"] <= max_broadcast_rows:

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from priceflow.functions.conform import DECIMAL_PATTERN
+from priceflow.functions.conform import DECIMAL_PATTERN, decimal_of
 from priceflow.functions.json_numbers import member_entries, single_object
+from priceflow.operators.merge import small
 from priceflow.schemas import RATE_TYPE
 
 # ----------------------------------------------------------------------------- currencies
@@ -73,11 +74,11 @@ def _sign_of_decimal_text(text: Column) -> Column:
 def selected_rate_answers(rate_responses: DataFrame, valid_codes: DataFrame) -> DataFrame:
     """Rate answers of refreshes with a valid currency list, for bases valid in that refresh.
 
-    ``valid_codes`` (``refresh_id``, ``code``) is bounded by refreshes times
-    currencies, so it is broadcast.
+    ``valid_codes`` (``refresh_id``, ``code``) grows with refreshes times
+    currencies, so it is broadcast only after a size check.
     """
     keys = valid_codes.select("refresh_id", F.col("code").alias("base_currency")).distinct()
-    return rate_responses.join(F.broadcast(keys), ["refresh_id", "base_currency"], "left_semi")
+    return rate_responses.join(small(keys), ["refresh_id", "base_currency"], "left_semi")
 
 
 def rate_documents(selected: DataFrame) -> DataFrame:
@@ -120,7 +121,7 @@ def rate_entries(documents: DataFrame) -> DataFrame:
     is_number = (F.col("e.kind") == "number") | (
         (F.col("e.kind") == "string") & text.rlike(DECIMAL_PATTERN)
     )
-    rate = F.when(is_number, text.try_cast(f"decimal({RATE_TYPE.precision},{RATE_TYPE.scale})"))
+    rate = F.when(is_number, decimal_of(text, RATE_TYPE.precision, RATE_TYPE.scale, trim=False))
     # A bare Infinity token is a number beyond every bound; NaN is no number.
     infinite = F.col("e.kind") == "infinity"
     sign = F.when(infinite, F.when(text.startswith("-"), F.lit(-1)).otherwise(F.lit(1))).otherwise(

@@ -47,11 +47,10 @@ def duplicate_pairs(valid_rates: DataFrame) -> DataFrame:
 def orphan_rates(valid_rates: DataFrame, since: DataFrame) -> DataFrame:
     """Valid rate rows naming a code not yet in the currencies table at their refresh.
 
-    ``since`` has one row per code ever listed, so it is broadcast.
+    ``since`` has one row per code ever listed.
     """
-    listed = F.broadcast(since)
-    base = listed.select(F.col("code").alias("base_currency"), F.col("since").alias("base_since"))
-    target = listed.select(F.col("code").alias("target_currency"), F.col("since").alias("target_since"))
+    base = since.select(F.col("code").alias("base_currency"), F.col("since").alias("base_since"))
+    target = since.select(F.col("code").alias("target_currency"), F.col("since").alias("target_since"))
     joined = valid_rates.join(base, "base_currency", "left").join(target, "target_currency", "left")
     base_missing = F.col("base_since").isNull() | (F.col("base_since") > F.col("refresh_id"))
     target_missing = F.col("target_since").isNull() | (F.col("target_since") > F.col("refresh_id"))
@@ -191,7 +190,7 @@ class Refresh:
         rejected = self.duplicate_pairs.select("refresh_id").unionByName(
             self.orphans.select("refresh_id")
         ).distinct()
-        return self.valid_rates.join(F.broadcast(rejected), "refresh_id", "left_anti")
+        return self.valid_rates.join(rejected, "refresh_id", "left_anti")
 
     @property
     def rate_changes(self) -> DataFrame:

@@ -27,9 +27,10 @@ from priceflow.operators.ingest import (
 )
 from priceflow.operators.merge import compact_newest, small
 from priceflow.operators.refresh import Refresh
+from priceflow.plans.daily_run import run_days
 from priceflow.plans.ingest_job import IngestStopped, run_ingest
 from priceflow.plans.publish import FULL_NOK_VIEW, NOK_VIEW, publish_views
-from priceflow.plans.refresh_job import run_refresh
+from priceflow.plans.refresh_job import ReferenceTables, run_refresh
 from priceflow.schemas import CHANGE_COLUMNS, CURRENCIES, ITEM_COLUMNS, RATES
 from priceflow.session import new_work_dir
 from priceflow.sources.change_files import parse_change_lines
@@ -299,6 +300,15 @@ def checkpoint_trail(spark: SparkSession, folder: str) -> DataFrame:
     return store.appended_since(max_id)
 
 
+def daily_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The default job once for every landed refresh, each run over the tables that the one before left; one row per run."""
+    landed = _landed(spark, folder)
+    store = store_over(spark, landed, "daily-runs")
+    reference = ReferenceTables(spark, f"{store.root}/reference")
+    answers = landed.currency_responses(), landed.rate_responses()
+    return run_days(store, reference, *answers, landed.price_changes(), landed.change_files())
+
+
 # ----------------------------------------------------------------------------- reference data
 
 

@@ -25,6 +25,9 @@ from priceflow.sources.tables import ItemStore
 
 log = logging.getLogger(__name__)
 
+# The file source ignores a new file that is this much older than the newest one it has seen, by default a week.
+NEVER_TOO_OLD = "36500d"
+
 
 def _apply_file(store: ItemStore, base: str, advance_from: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -68,6 +71,7 @@ def ingest_stream(
         .option("multiLine", "true" if multi_line else "false")
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", NEVER_TOO_OLD)
         .csv(landing)
         .select("*", "_metadata")
     )

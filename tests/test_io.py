@@ -117,7 +117,7 @@ def test_steps_publish_each_file_and_end_as_one_run(spark):
     landed = read_change_folder(spark, _landing())
     whole, steps = (ItemStore(spark, scratch() + "/store") for _ in range(2))
     run_ingest(whole, landed.rows, order_by_name(landed.manifest))
-    run_ingest_in_steps(steps, landed.rows, order_by_name(landed.manifest))
+    run_ingest_in_steps(steps, landed.rows, order_by_name(landed.manifest), files_per_step=1)
     assert sorted(map(str, steps.table().collect())) == sorted(map(str, whole.table().collect()))
     trails = [
         store.log().filter("file_name is not null").orderBy("id").select("file_name", "last_system_timestamp", "snapshot_path").collect()
@@ -199,3 +199,15 @@ def test_stream_stops_at_failing_file_and_restart_changes_nothing(spark):
         ids = sorted(r["id"] for r in store.table().collect())
         assert ids == ["aaaaaaaa-0000-0000-0000-000000000001", "bbbbbbbb-0000-0000-0000-000000000002"]
         assert store.log().filter(F.col("file_name").isNotNull()).count() == 2
+
+
+def test_stream_takes_a_new_file_with_an_old_date(spark):
+    root = _landing()
+    store = ItemStore(spark, scratch() + "/store")
+    ingest_stream(spark, store, root, store.root + "/stream")
+    month_back = dt.datetime(2025, 1, 30, tzinfo=UTC).timestamp()
+    _write(f"{root}/in/c6.csv", CHANGE_HEADER + "\n"
+           "dddddddd-0000-0000-0000-000000000004,d,1.00,NOK,"
+           "2025-01-01T00:00:00Z,2025-03-09T00:00:00Z,2025-03-09T00:00:01Z\n", month_back)
+    ingest_stream(spark, store, root, store.root + "/stream")
+    assert "dddddddd-0000-0000-0000-000000000004" in {r["id"] for r in store.table().collect()}

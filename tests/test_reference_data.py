@@ -92,7 +92,7 @@ def test_rate_validation_keeps_written_digits(spark):
         '{"base": "EUR", "rates": {"A": 0, "B": -1, "C": "x", "D": null, "E": NaN, "F": 5.5e-05, "G": "2.5",'
         ' "H": 0.004999999999999999999, "I": 1000000, "J": 999999.' + "9" * 25 + ', "K": 1e-30,'
         ' "L": true, "M": 2.495878599419297e-06, "N": [1], "O": -1e-30, "P": "1e3",'
-        ' "Q": Infinity, "R": -Infinity}}'
+        ' "Q": Infinity, "R": -Infinity, "S": 1e-2000000000, "T": 1e2000000000, "U": 1e-99999999999}}'
     )
     r = Refresh(currency_answers(spark, (1, 200, currencies)), rate_answers(spark, (1, "EUR", 200, body)))
     valid = {row["target_currency"]: row["exchange_rate"] for row in r.valid_rates.collect()}
@@ -107,7 +107,7 @@ def test_rate_validation_keeps_written_digits(spark):
     assert rejects == {
         "A": "not_positive", "B": "not_positive", "C": "not_number", "D": "not_number", "E": "not_number",
         "I": "too_large", "J": "too_large", "K": "rounds_to_zero", "L": "not_number", "N": "not_number",
-        "O": "not_positive", "Q": "too_large", "R": "not_positive",
+        "O": "not_positive", "Q": "too_large", "R": "not_positive", "S": "rounds_to_zero", "T": "too_large", "U": "rounds_to_zero",
     }
 
 
