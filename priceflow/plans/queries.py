@@ -33,7 +33,7 @@ from priceflow.plans.publish import FULL_NOK_VIEW, NOK_VIEW, publish_views
 from priceflow.plans.refresh_job import ReferenceTables, run_refresh
 from priceflow.schemas import CHANGE_COLUMNS, CURRENCIES, ITEM_COLUMNS, RATES
 from priceflow.session import new_work_dir
-from priceflow.sources.change_files import parse_change_lines
+from priceflow.sources.change_files import malformed_lines, parse_change_lines
 from priceflow.sources.landed import Landed
 from priceflow.sources.snapshots import read_csv, write_csv
 from priceflow.sources.tables import ItemStore
@@ -137,6 +137,11 @@ def price_changes_malformed(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def malformed_change_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The partner files' lines with too many or too few fields themselves, so that the partner can be shown them."""
+    return malformed_lines(_landed(spark, folder).change_lines())
+
+
 def latest_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
     """Per pipeline name of the log, its most recently written row."""
     return latest_checkpoint_rows(_landed(spark, folder).checkpoint_log())

@@ -132,21 +132,35 @@ def bound_fields(malformed: Column) -> list[Column]:
     return [F.coalesce(too_long, F.col(c)).alias(c) for c in CHANGE_COLUMNS]
 
 
-def parse_change_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Change rows and a manifest from files kept as lines: ``file_name``, ``line_id`` (their order) and ``line``.
+def data_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines of files after their header (``file_name``, ``line_id``, ``line``), and each file's header.
 
-    Blank lines are ignored. The first other line of a file is its header, null if there is none. Rows have ``file_name``,
-    ``fields`` (how many the line has) and the seven text fields, bound as :func:`split_headers` binds them.
+    Blank lines are ignored. The first other line of a file is its header, null if there is none.
     """
     filled = F.col("line").rlike(r"\S")
     manifest = lines.groupBy("file_name").agg(
         F.min_by("line", F.when(filled, F.col("line_id"))).alias("header"), F.min(F.when(filled, F.col("line_id"))).alias("_header_id")
     )
     rows = lines.filter(filled).join(manifest.select("file_name", "_header_id"), "file_name").filter("line_id > _header_id")
+    return rows.drop("_header_id"), manifest.drop("_header_id")
+
+
+def parse_change_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Change rows and a manifest from files kept as lines: ``file_name``, ``line_id`` (their order) and ``line``.
+
+    Rows have ``file_name``, ``fields`` (how many the line has) and the seven text fields, bound as :func:`split_headers` binds them.
+    """
+    rows, manifest = data_lines(lines)
     schema = ", ".join(f"{name} string" for name in READ_SCHEMA.names)
     parsed = rows.select("file_name", "line", F.from_csv("line", schema, CSV_OPTIONS).alias("_row"))
     fields = parsed.select("file_name", field_count(F.col("line")).alias("fields"), "_row.*")
-    return restore_empty(fields.select("file_name", "fields", *bound_fields(F.col("_malformed")))), manifest.drop("_header_id")
+    return restore_empty(fields.select("file_name", "fields", *bound_fields(F.col("_malformed")))), manifest
+
+
+def malformed_lines(lines: DataFrame) -> DataFrame:
+    """The lines that don't have seven fields, as they landed: ``file_name``, ``line_id``, ``fields`` and ``line``."""
+    fields = field_count(F.col("line")).cast("int").alias("fields")
+    return data_lines(lines)[0].select("file_name", "line_id", fields, "line").filter(F.col("fields") != len(CHANGE_COLUMNS))
 
 
 def list_files(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:

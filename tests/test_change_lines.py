@@ -6,7 +6,7 @@ import datetime as dt
 
 from priceflow.operators.ingest import fails_alone
 from priceflow.schemas import CHANGE_HEADER
-from priceflow.sources.change_files import parse_change_lines, read_change_folder
+from priceflow.sources.change_files import malformed_lines, parse_change_lines, read_change_folder
 
 CHECKPOINT = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
 ID = "0000000{}-0000-0000-0000-000000000000"
@@ -59,3 +59,15 @@ def test_files_and_their_lines_give_the_same_rows(spark, tmp_path):
     rows, _ = parse_change_lines(spark.createDataFrame(lines, "file_name string, line_id long, line string"))
     read = read_change_folder(spark, str(tmp_path)).rows
     assert sorted(map(str, read.collect())) == sorted(map(str, rows.drop("fields").collect()))
+
+
+def test_malformed_lines_are_shown_as_they_landed(spark):
+    lines = [(name, n, text) for name, texts in FILES.items() for n, text in enumerate(texts)]
+    found = malformed_lines(spark.createDataFrame(lines, "file_name string, line_id long, line string"))
+    assert sorted(map(tuple, found.collect())) == [
+        ("comma in item", 1, 8, line(1, item="pen, red")),
+        ("late comma", 1, 8, FILES["late comma"][1]),
+        ("late comma", 2, 8, FILES["late comma"][2]),
+        ("short", 2, 3, FILES["short"][2]),
+        ("short but admitted", 1, 6, FILES["short but admitted"][1]),
+    ]
