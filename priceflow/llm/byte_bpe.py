@@ -2,8 +2,8 @@
 
 The transducer rests on a property of byte-pair merging: the tokens of a byte string are those of one of its prefixes and
 one more token, and a sequence of tokens is what merging gives when it is so for each two neighbours. While bytes come in,
-a state therefore holds the places where the next token may begin, each with the tokens up to there that are still open.
-Tokens on which all places agree can't change any more and are emitted, at most a few tokens behind the input.
+a state therefore holds the places where the token being read may have begun, each with the token before it, and each step tells which
+token ends there. Tokens on which all places agree can't change any more; they are emitted after a bounded lookahead.
 
 States are made when a text first reaches them, from the sets of places, so that only those that the language needs exist.
 """
@@ -16,6 +16,7 @@ import gc
 import itertools
 import re
 import unicodedata
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -34,8 +35,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
-Place = tuple[bytes, int | None, tuple[int, ...]]
-"""Where a token may begin: the bytes since then, the token before, and the tokens up to there that are not emitted yet."""
+Place = tuple[bytes, int | None]
+"""Where a token may begin: the bytes since then, and the token before."""
 
 
 def parse_ranks(definition: bytes) -> dict[bytes, int]:
@@ -69,59 +70,78 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int], down_to: int = 1) -> list
 class MergeTransducer:
     """Turns bytes into the ids that merging gives, one byte at a time."""
 
-    def __init__(self, ranks: dict[bytes, int], most_states: int = 50_000):
+    def __init__(self, ranks: dict[bytes, int], most_states: int = 50_000, lookahead: int = 4096):
         self._ranks = ranks
         self._tokens = {rank: token for token, rank in ranks.items()}
+        self._lengths = {rank: len(token) for token, rank in ranks.items()}
         self._beginnings = {token[:k] for token in ranks for k in range(1, len(token))}
         self._right_edges: dict[int, list[tuple[bytes, float]]] = {}
         self._left_edges: dict[int, list[tuple[bytes, float]]] = {}
-        self._most_states = most_states
-        self._keep_only(((b"", None, ()),))
+        self._most_states, self._lookahead = most_states, lookahead
+        self._steps: dict[int, tuple[int, int]] = {}  # by 256 times the state, and the byte
+        self._keep_only(((b"", None),))
 
     def _keep_only(self, *states: tuple[Place, ...]) -> None:
         self._numbers = {state: number for number, state in enumerate(states)}
         self._states = list(states)
-        self._steps: dict[int, tuple[int, tuple[int, ...]]] = {}  # by 256 times the state, and the byte
+        self._steps.clear()
 
     def run(self, piece: bytes) -> list[int]:
         """The token ids of a byte string."""
-        state, found = 0, []
-        for byte in piece:
-            step = self._steps.get(state << 8 | byte)
-            if step is None:
-                if len(self._states) >= self._most_states:
-                    self._keep_only(self._states[0], self._states[state])
-                    state = len(self._numbers) - 1
-                step = self._steps[state << 8 | byte] = self._step(self._states[state], byte)
-            state, emitted = step
-            if emitted:
-                found += emitted
-        return found + list(self._states[state][-1][2])
-
-    def _step(self, places: tuple[Place, ...], byte: int) -> tuple[int, tuple[int, ...]]:
-        """The state after one more byte, and the tokens that it settles."""
+        steps, state, emitted = self._steps, 0, []
+        last: list[int] = []  # the token that ends the bytes up to here, for each byte that isn't settled
+        for start in range(0, len(piece), self._lookahead):
+            if start:
+                settled = self._agreed(self._states[state], last)
+                emitted += self._tokens_before(settled, last)
+                del last[:settled]
+            for byte in piece[start : start + self._lookahead]:
+                step = steps.get(state << 8 | byte)
+                if step is None:
+                    if len(self._states) >= self._most_states:
+                        self._keep_only(self._states[0], self._states[state])
+                        state = len(self._numbers) - 1
+                    step = steps[state << 8 | byte] = self._step(self._states[state], byte)
+                state, token = step
+                last.append(token)
+        return emitted + self._tokens_before(len(last), last)
+
+    def _tokens_before(self, end: int, last: list[int]) -> list[int]:
+        """The tokens of the first ``end`` bytes that aren't settled, found from the last one back."""
+        found, lengths = [], self._lengths
+        while end > 0:
+            token = last[end - 1]
+            found.append(token)
+            end -= lengths[token]
+        found.reverse()
+        return found
+
+    def _agreed(self, places: tuple[Place, ...], last: list[int]) -> int:
+        """How many bytes have the same tokens wherever the next token begins."""
+        ends = {len(last) - len(since) for since, _ in places}
+        while len(ends) > 1:
+            latest = max(ends)
+            ends.remove(latest)
+            ends.add(latest - self._lengths[last[latest - 1]])
+        return ends.pop()
+
+    def _step(self, places: tuple[Place, ...], byte: int) -> tuple[int, int]:
+        """The state after one more byte, and the token that ends there."""
         after: list[Place] = []
-        end: Place | None = None
-        for since, last, open_ in places:
+        ending = None
+        for since, last in places:
             grown = since + bytes((byte,))
-            if end is None:
+            if ending is None:
                 token = self._ranks.get(grown)
                 if token is not None and (last is None or self._stay_apart(last, token)):
-                    end = (b"", token, (*open_, token))
+                    ending = token
             if grown in self._beginnings:
-                after.append((grown, last, open_))
-        after.append(end)
-        settled = 0
-        for column in zip(*(open_ for _, _, open_ in after)):
-            if len(set(column)) > 1:
-                break
-            settled += 1
-        emitted = end[2][:settled]
-        state = tuple((since, last, open_[settled:]) for since, last, open_ in after) if settled else tuple(after)
+                after.append((grown, last))
+        state = (*after, (b"", ending))
         number = self._numbers.setdefault(state, len(self._states))
         if number == len(self._states):
             self._states.append(state)
-        return number, emitted
+        return number, ending
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether merging the bytes of two neighbouring tokens gives these tokens again.
@@ -188,14 +208,14 @@ class ByteEncoder:
         self._words: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
-        """The ids of one text as little-endian 32-bit numbers."""
+        """The ids of one text as 32-bit numbers."""
         if len(self._words) > self._most_words:
             self._words = {}
         known, found = self._words, []
         for word in WORD.findall(text):
             ids = known.get(word)
             if ids is None:
-                ids = np.array([i for piece in self._split(word) for i in self._piece(piece.encode())], dtype="<i4").tobytes()
+                ids = array("i", [i for piece in self._split(word) for i in self._piece(piece.encode())]).tobytes()
                 if len(word) <= 32:
                     known[word] = ids
             found.append(ids)
@@ -207,6 +227,12 @@ class ByteEncoder:
         return self._transducer.run(piece) if whole is None else [whole]
 
 
+def slices(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that less is held beside them."""
+    for batch in batches:
+        yield from (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
+
+
 def encode_texts(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The token ids of each whole text under the byte-level BPE vocabulary in ``ranks_path``, without special tokens.
 
@@ -221,10 +247,10 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", te
         encoder = loaded(ByteEncoder, definition)
         gc.disable()  # The encoder makes many objects, none of them in a cycle.
         try:
-            for batch in batches:
+            for batch in slices(batches):
                 ids = [encoder.encode(text.as_py()) for text in batch.column("text")]
                 ends = np.cumsum([0, *map(len, ids)]) // 4
-                numbers = pa.array(np.frombuffer(b"".join(ids), dtype="<i4"))
+                numbers = pa.array(np.frombuffer(b"".join(ids), dtype="i4"))
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), numbers)], names=["doc_id", "ids"])
         finally:
             gc.enable()
@@ -255,7 +281,7 @@ def decode_tokens(encoded: DataFrame, ranks_path: str, ids_column: str = "ids")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = loaded(TokenBytes, definition)
-        for batch in batches:
+        for batch in slices(batches):
             found = [None if ids.values is None else "".join(decode_blocks(tokens.blocks(ids.values.to_numpy(zero_copy_only=False)))) for ids in batch.column(ids_column)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], names=[*batch.schema.names, "text"])
 
