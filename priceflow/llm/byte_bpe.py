@@ -199,7 +199,7 @@ def split_pattern() -> str:
 class ByteEncoder:
     """Token ids of texts. Short words are kept with their ids, so that the transducer meets each only once."""
 
-    def __init__(self, definition: tuple[bytes, str], most_words: int = 300_000):
+    def __init__(self, definition: tuple[bytes, str], most_words: int = 400_000):
         ranks, pattern = definition
         self._ranks = parse_ranks(ranks)
         self._transducer = MergeTransducer(self._ranks)
