@@ -12,6 +12,7 @@ Rules, per file in order, with ``cp`` the checkpoint in force:
    ``system_timestamp`` of all rows of the file (or, with
    ``advance_from="admitted"``, of its admitted rows only).
 6. At the first failing file the run stops; it and later files leave no trace.
+   With ``set_aside``, only the failing file leaves none, and the next one is taken.
 
 Whether a file is applied depends only on a few values per file: its greatest
 ``updated_at`` and ``system_timestamp``, whether it has a malformed stamp, and
@@ -117,7 +118,7 @@ _FOLD_OUT = StructType(
 )
 
 
-def _fold(cp0: int, advance_from: str):
+def _fold(cp0: int, advance_from: str, set_aside: bool):
     """The ordered checkpoint fold over one summary row per file (pandas, one small task)."""
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -133,12 +134,12 @@ def _fold(cp0: int, advance_from: str):
             fail_at = None if pd.isna(r.fail_at) else int(r.fail_at)
             if r.header_bad or r.stamp_bad:
                 out.append((r.file_name, r.file_seq, FAILED, r.rows, cp, None))
-                stopped = True
+                stopped = not set_aside
             elif max_u is None or max_u <= cp:
                 out.append((r.file_name, r.file_seq, SKIPPED, r.rows, cp, cp))
             elif fail_at is not None and fail_at > cp:
                 out.append((r.file_name, r.file_seq, FAILED, r.rows, cp, None))
-                stopped = True
+                stopped = not set_aside
             else:
                 if advance_from == ADVANCE_ADMITTED:
                     mark = _admitted_mark(r.stair_u, r.stair_s, cp)
@@ -294,6 +295,7 @@ def plan_files(
     checkpoint: dt.datetime,
     advance_from: str = ADVANCE_ALL,
     summary: DataFrame | None = None,
+    set_aside: bool = False,
 ) -> DataFrame:
     """Per file in order: outcome and the checkpoint before and after it.
 
@@ -311,7 +313,7 @@ def plan_files(
         summary.withColumn("_one", F.lit(0))
         .withColumns({c: F.col(c).cast("string") for c in ("max_u", "max_s", "fail_at")})
         .groupBy("_one")
-        .applyInPandas(_fold(to_micros(checkpoint), advance_from), _FOLD_OUT)
+        .applyInPandas(_fold(to_micros(checkpoint), advance_from, set_aside), _FOLD_OUT)
     )
     plan = folded.join(
         ordered_manifest.select("file_name", F.col("file_seq").cast("int"), header_ok(F.col("header")).alias("header_ok")),
@@ -483,7 +485,7 @@ class IngestResult:
 
     @property
     def failure(self) -> DataFrame:
-        """Why the first failing file fails: one row per reason, with the rows showing it."""
+        """Why each failing file fails: one row per reason, with the rows showing it."""
         failed = self.rows.filter(F.col("outcome") == FAILED)
         info = self.files.filter(F.col("outcome") == FAILED).select("file_name", "header_ok")
         admitted = F.col("updated_at") > F.col("checkpoint_before")
@@ -531,16 +533,17 @@ def ingest(
     advance_from: str = ADVANCE_ALL,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     summary: DataFrame | None = None,
+    set_aside: bool = False,
 ) -> IngestResult:
     """Plan an ingest of ``raw`` change rows over ``stored``, files in ``file_seq`` order.
 
     ``ordered_manifest`` has one row per file to take (``file_name``,
     ``file_seq``, ``header``); rows of files it does not list are ignored.
-    ``summary`` is passed on to :func:`plan_files`. Nothing is written: see
+    ``summary`` is passed on to :func:`plan_files`. With ``set_aside``, files after a failing one are still taken. Nothing is written: see
     :mod:`priceflow.plans.ingest_job` for the job that publishes the table and the log.
     """
     conformed = conform(raw)
-    files = plan_files(conformed, ordered_manifest, checkpoint, advance_from, summary)
+    files = plan_files(conformed, ordered_manifest, checkpoint, advance_from, summary, set_aside)
     result = IngestResult(files=files, rows=None, stored=stored, max_broadcast_rows=max_broadcast_rows)
     plan = files.select("file_name", "file_seq", "outcome", "checkpoint_before")
     if result.stats["files"] <= max_broadcast_rows:

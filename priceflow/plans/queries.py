@@ -29,6 +29,7 @@ from priceflow.operators.merge import compact_newest, small
 from priceflow.operators.refresh import Refresh
 from priceflow.plans.daily_run import run_days
 from priceflow.plans.ingest_job import IngestStopped, run_ingest
+from priceflow.plans.partner_ingest import ingest_partner_lines
 from priceflow.plans.publish import FULL_NOK_VIEW, NOK_VIEW, publish_views
 from priceflow.plans.refresh_job import ReferenceTables, run_refresh
 from priceflow.schemas import CHANGE_COLUMNS, CURRENCIES, ITEM_COLUMNS, RATES
@@ -314,6 +315,14 @@ def daily_runs(spark: SparkSession, folder: str) -> DataFrame:
     return run_days(store, reference, *answers, landed.price_changes(), landed.change_files())
 
 
+def ingest_partner_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The item table after the partner files, each failing one set aside with its reasons."""
+    landed = _landed(spark, folder)
+    store = store_over(spark, landed, "ingest-partners")
+    ingest_partner_lines(store, landed.change_lines())
+    return store.table()
+
+
 # ----------------------------------------------------------------------------- reference data
 
 

@@ -29,12 +29,16 @@ def _versions(spark: SparkSession, table: str) -> dict[int, bool]:
     return found
 
 
+def latest_path(spark: SparkSession, table: str) -> str | None:
+    """The folder of the latest completed version; None when there is none yet."""
+    done = [version for version, completed in _versions(spark, table).items() if completed]
+    return f"{table}/version-{max(done)}" if done else None
+
+
 def read_latest(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
     """The latest completed version; an empty table when there is none yet."""
-    done = [version for version, completed in _versions(spark, table).items() if completed]
-    if not done:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{table}/version-{max(done)}")
+    path = latest_path(spark, table)
+    return spark.createDataFrame([], schema) if path is None else spark.read.schema(schema).parquet(path)
 
 
 def write_next(df: DataFrame, table: str) -> None:

@@ -82,7 +82,7 @@ def checkpoint_in_force(log: list[dict], pipeline: str = "item_prices_ingestion"
     return max(rows, key=lambda r: (r["updated_at"], r["id"]))["last_system_timestamp"]
 
 
-def ingest(changes, manifest, stored, cp, order=None, advance_from="all"):
+def ingest(changes, manifest, stored, cp, order=None, advance_from="all", set_aside=False):
     """File-by-file ingest. Returns (table by id, per-file report list, late rows, admitted outcomes)."""
     table = {r["id"]: dict(r) for r in stored}
     by_file = {}
@@ -107,7 +107,7 @@ def ingest(changes, manifest, stored, cp, order=None, advance_from="all"):
         if (header is not None and header != HEADER) or stamp_bad:
             entry.update(outcome="failed", checkpoint_after=None)
             report.append(entry)
-            stopped = True
+            stopped = not set_aside
             continue
         admitted = [r for r in rows if r["updated_at"] is not None and r["updated_at"] > cp]
         dropped = [r for r in rows if not (r["updated_at"] is not None and r["updated_at"] > cp)]
@@ -121,7 +121,7 @@ def ingest(changes, manifest, stored, cp, order=None, advance_from="all"):
         if any(r["problems"] for r in admitted) or len(ids) != len(set(ids)):
             entry.update(outcome="failed", checkpoint_after=None)
             report.append(entry)
-            stopped = True
+            stopped = not set_aside
             continue
         counts = {"inserted": 0, "updated": 0, "kept": 0}
         for r in admitted:
