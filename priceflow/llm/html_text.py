@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property, lru_cache
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -30,6 +31,15 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 FURNITURE = frozenset(
     "aside button dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split()
 )
+# Elements whose start ends an open paragraph, by the HTML standard.
+ENDS_PARAGRAPH = frozenset(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+    "header hgroup hr li main menu nav ol p pre search section summary table ul".split()
+)
+# Elements whose start ends an open one of these kinds, as their end tags may be left out.
+ENDS = {
+    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"},
+}
 # Words in class, id and role that mark such elements.
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments complementary "
@@ -37,12 +47,24 @@ FURNITURE_NAMES = frozenset(
     "notices pagination popup promo promotion related replies respond search share sharing sidebar signup skip social "
     "sponsor sponsored subscribe subscription toolbar widget".split()
 )
+# Words that may stand beside them in one name, as in "site-footer"; others, as in "has-sidebar", give the name another meaning.
+PLAIN_NAMES = frozenset(
+    "area article bar block bottom box button buttons container content entry form global header inner item items left link links list "
+    "main page post posts primary right secondary section site social top wrap wrapper".split()
+)
 CONTENT = frozenset(["article", "main"])
 HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 
 _NAME = re.compile(r"[a-z]+")
 
 
+@lru_cache(maxsize=10_000)
+def names_furniture(value: str) -> bool:
+    """Whether one of the names in a class, id or role attribute marks an element as furniture."""
+    names = (set(_NAME.findall(name)) for name in value.lower().split())
+    return any(name & FURNITURE_NAMES and name <= FURNITURE_NAMES | PLAIN_NAMES for name in names)
+
+
 @dataclass
 class Block:
     """A stretch of text between block tags, and the tags before it."""
@@ -52,9 +74,13 @@ class Block:
     content: bool = False
     furniture: bool = False
 
+    @cached_property
+    def words(self) -> list[str]:
+        return "".join(self.parts).split()
+
     @property
     def text(self) -> str:
-        return " ".join("".join(self.parts).split())
+        return " ".join(self.words)
 
 
 class PageParser(HTMLParser):
@@ -64,6 +90,7 @@ class PageParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = [Block([])]
         self._open: list[tuple[str, bool, bool]] = []
+        self._count: defaultdict[str, int] = defaultdict(int)  # of open elements by tag
 
     def _state(self) -> tuple[bool, bool]:
         return self._open[-1][1:] if self._open else (False, False)
@@ -73,34 +100,64 @@ class PageParser(HTMLParser):
             self.blocks.append(Block([]))
         self.blocks[-1].content, self.blocks[-1].furniture = self._state()
 
+    def _end(self, place: int) -> None:
+        """End the open element at ``place`` and all inside it."""
+        before, block = self._state(), False
+        while len(self._open) > place:
+            tag = self._open.pop()[0]
+            self._count[tag] -= 1
+            block = block or tag not in INLINE
+        if block or self._state() != before:
+            self._next_block()
+
+    def _end_implied(self, kinds: set[str]) -> None:
+        """End open elements of these kinds that have nothing but inline elements open inside them."""
+        place = len(self._open) - 1
+        while place >= 0 and any(self._count[kind] for kind in kinds):
+            tag = self._open[place][0]
+            if tag in kinds:
+                self._end(place)
+            elif tag not in INLINE:
+                return
+            place -= 1
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.handle_data(" ")
+        if tag in ENDS_PARAGRAPH and self._count["p"]:
+            self._end_implied({"p"})
+        if tag in ENDS:
+            self._end_implied(ENDS[tag])
         if tag in VOID:
             if tag not in INLINE:
                 self._next_block()
             return
         content, furniture = self._state()
-        names = {name for key, value in attrs if key in ("class", "id", "role") and value for name in _NAME.findall(value.lower())}
+        # The id of a heading is made from its words.
+        naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
         hidden = any(key == "hidden" or key == "aria-hidden" and value == "true" for key, value in attrs)
         own = tag in FURNITURE or tag == "header" and not content or hidden
-        marked = not names.isdisjoint(FURNITURE_NAMES) and tag not in ("html", "body")
+        marked = tag not in ("html", "body") and any(key in naming and value and names_furniture(value) for key, value in attrs)
         if tag in CONTENT and not marked:
             content, furniture = True, False
         elif own or marked:
             furniture = True
-        if tag in INLINE and furniture == self._state()[1]:
+        same = tag in INLINE and furniture == self._state()[1]
+        if same and not self._count[tag]:
             return
         self._open.append((tag, content, furniture))
+        self._count[tag] += 1
+        if same:  # open only so that its end tag doesn't end the outer element of the same kind
+            return
         self._next_block()
         self.blocks[-1].tags.append(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        for place in range(len(self._open) - 1, -1, -1):
-            if self._open[place][0] == tag:
-                del self._open[place:]
-                self._next_block()
-                return
+        if self._count[tag]:
+            place = len(self._open) - 1
+            while self._open[place][0] != tag:
+                place -= 1
+            self._end(place)
 
     def handle_data(self, data: str) -> None:
         self.blocks[-1].parts.append(data)
@@ -129,7 +186,7 @@ def tag_weights(pages: DataFrame, html_column: str = "html") -> dict[str, float]
                     for block in blocks:
                         to = inside if block.content and not block.furniture else outside
                         to.update(tag if tag in KNOWN else "other" for tag in block.tags)
-                        to["#word"] += len(block.text.split())
+                        to["#word"] += len(block.words)
         names = sorted(inside.keys() | outside.keys())
         columns = [pa.array(names, pa.string()), *(pa.array([side[name] for name in names], pa.int64()) for side in (inside, outside))]
         yield pa.RecordBatch.from_arrays(columns, names=["tag", "inside", "outside"])
@@ -158,8 +215,7 @@ def main_region(blocks: list[Block], weights: dict[str, float]) -> list[Block]:
             start, score = place, 0.0
         score += sum(max(min(weights.get(tag, -0.5), 0.0), -4.0) for tag in block.tags) / 8
         if not block.furniture:
-            words = len(block.text.split())
-            score += words * word * (1 if block.content or not marked else -1)
+            score += len(block.words) * word * (1 if block.content or not marked else -1)
         if score > best_score:
             best, best_score = (start, place + 1), score
     return blocks[slice(*best)]
