@@ -92,6 +92,10 @@ class PageParser(HTMLParser):
         self._open: list[tuple[str, bool, bool]] = []
         self._count: defaultdict[str, int] = defaultdict(int)  # of open elements by tag
 
+    def updatepos(self, i: int, j: int) -> int:
+        """Lines and columns aren't needed, so they aren't counted."""
+        return j
+
     def _state(self) -> tuple[bool, bool]:
         return self._open[-1][1:] if self._open else (False, False)
 
@@ -133,11 +137,13 @@ class PageParser(HTMLParser):
                 self._next_block()
             return
         content, furniture = self._state()
-        # The id of a heading is made from its words.
-        naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
-        hidden = any(key == "hidden" or key == "aria-hidden" and value == "true" for key, value in attrs)
+        hidden = marked = False
+        if attrs:
+            # The id of a heading is made from its words.
+            naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+            hidden = any(key == "hidden" or key == "aria-hidden" and value == "true" for key, value in attrs)
+            marked = tag not in ("html", "body") and any(key in naming and value and names_furniture(value) for key, value in attrs)
         own = tag in FURNITURE or tag == "header" and not content or hidden
-        marked = tag not in ("html", "body") and any(key in naming and value and names_furniture(value) for key, value in attrs)
         if tag in CONTENT and not marked:
             content, furniture = True, False
         elif own or marked:
