@@ -128,6 +128,22 @@ def test_steps_publish_each_file_and_end_as_one_run(spark):
     assert len({r["snapshot_path"] for r in trails[1]}) == 2
 
 
+def test_superseded_snapshots_are_dropped_but_not_the_tables_of_others(spark):
+    ids = [f"aaaaaaaa-0000-0000-0000-00000000000{n}" for n in range(1, 6)]
+    rows = [(f"f{n}", own, "a", "1.00", "NOK", "2025-01-01T00:00:00Z", f"2025-03-0{n}T01:00:00Z", f"2025-03-0{n}T01:00:01Z") for n, own in enumerate(ids, 1)]
+    fields = "file_name string, id string, item string, price string, currency string, created_at string, updated_at string, system_timestamp string"
+    manifest = spark.createDataFrame([(row[0], None, CHANGE_HEADER) for row in rows], "file_name string, landed_at timestamp, header string")
+    changes = spark.createDataFrame(rows, fields)
+    root = scratch() + "/store"
+    run_ingest(ItemStore(spark, root), changes.filter("file_name = 'f1'"), order_by_name(manifest.filter("file_name = 'f1'")))
+    store = ItemStore(spark, root)
+    earlier = store.current_path()
+    run_ingest_in_steps(store, changes.filter("file_name > 'f1'"), order_by_name(manifest.filter("file_name > 'f1'")), files_per_step=1)
+    assert sorted(row["id"] for row in store.table().collect()) == ids
+    kept = [r["snapshot_path"] for r in store.log().filter("file_name is not null").orderBy("id").collect() if os.path.exists(r["snapshot_path"])]
+    assert len(kept) == 3 and kept[0] == earlier and kept[-1] == store.current_path()
+
+
 def test_failed_run_publishes_earlier_files_then_raises(spark):
     rows = spark.createDataFrame(
         [
