@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from priceflow.session import new_work_dir
+from priceflow.session import new_work_dir, write_once
 
 
 def texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -27,7 +27,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     Later jobs, and tasks repeated after a lost executor, start from the written table.
     """
     path = f"{new_work_dir(df.sparkSession, name)}-{uuid.uuid4().hex[:8]}"
-    df.write.parquet(path)
+    write_once(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
