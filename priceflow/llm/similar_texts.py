@@ -6,8 +6,9 @@ position rule out most pairs before the sets are fetched, a suffix filter most o
 each pair is verified once.
 
 Groups of thousands of copies would give millions of pairs that say the same. So the texts that share a
-prefix shingle are first compared along a star and a chain, which unites nearly all true groups; then every pair that
-is still apart is compared. No link between components is lost, and no group is expanded into its pairs.
+prefix shingle are first compared along a star and a chain, which unites nearly all true groups. Large families, as of many
+edits of one text that may be a little too different from each other, are compared as matrices, block against block. Then every pair
+that is still apart is compared. No link between components is lost, and no group is expanded into its pairs.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,11 +25,16 @@ from pyspark.sql import types as T
 from priceflow.llm.components import components, ordered
 from priceflow.llm.hashing import NO_SPACE, chosen_bits, gram_hashes, hashed_texts, mixed
 from priceflow.llm.rows import bitmap_of, texts, written
+from priceflow.llm.vector_neighbours import group_starts
 
 # Counters for how common shingles are. More counters tell rare shingles apart better; any order gives the right result.
 LOG2_COUNTERS = 18
 # Rows of one shingle that are compared in one group; more common shingles are dealt over several groups.
 GROUP_ROWS = 1000
+# Texts from which a family is compared in blocks, and the texts and shingles that a block holds about.
+FAMILY_TEXTS = 24
+BLOCK_TEXTS = 1024
+BLOCK_SHINGLES = 2_000_000
 
 
 def shingles(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -79,11 +86,10 @@ def prefix_rows(rows: DataFrame, size: int, percent: int, counts: np.ndarray) ->
                 if not len(own):
                     continue
                 common = counts[counter_of(own)]
-                # Counters differ by chance, so only clearly common shingles are ranked behind the others.
-                rank = np.where(common > 2 * usual + 8, common, 0)
-                first = np.lexsort((own, rank))[: len(own) - -(-percent * len(own) // 100) + 1]
+                first = np.lexsort((own, common))[: len(own) - -(-percent * len(own) // 100) + 1]
                 node = node_of(own)
-                parts = 1 + rank[first] // GROUP_ROWS
+                # Counters differ by chance, so only clearly common shingles are dealt.
+                parts = 1 + np.where(common > 2 * usual + 8, common, 0)[first] // GROUP_ROWS
                 part = np.where(parts > 1, 1 + (node & 0x7FFFFFFF) % parts, 0)
                 found.append((own[first], np.full(len(first), node), np.full(len(first), len(own)), np.arange(len(first)), part))
             columns = [np.concatenate(parts) for parts in zip(*found, strict=True)] if found else [np.zeros(0, np.uint64)] + [np.zeros(0, np.int64)] * 4
@@ -101,43 +107,110 @@ def possible(percent: int) -> str:
         and {100 + percent}L * ({most_shared}) >= {percent}L * (x.size + y.size)"""
 
 
-def first_pairs(prefixes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """The prefix rows whose shingle several sets have, and a star and a chain of pairs ``a, b`` among them."""
-    order = ["size", "node"]
+def shared_rows(prefixes: DataFrame) -> DataFrame:
+    """The prefix rows whose shingle several sets have, each with the row ``before`` it and the first one, the ``hub``."""
     row = F.struct("node", "size", "place")
-    group = Window.partitionBy("shingle", "part").orderBy(*order)
+    group = Window.partitionBy("shingle", "part").orderBy("size", "node")
     seen = prefixes.select(
         "*", F.lag(row).over(group).alias("before"), F.lead("node").over(group).alias("after"), F.first(row).over(group).alias("hub")
     )
     # Of equal sets one row stays: the last one, which the next set follows.
     several = (F.col("before.node") != F.col("node")) | (F.col("after") != F.col("node")) | (F.col("part") > 0)
-    shared = written(seen.where(several), "shared")
+    return written(seen.where(several).drop("after"), "shared")
+
+
+def first_pairs(shared: DataFrame, percent: int) -> DataFrame:
+    """A star and a chain of pairs ``a, b`` among the rows of each shingle."""
+    row = F.struct("node", "size", "place")
     hubs = shared.where("part > 0 and before is null").select("shingle", row.alias("x"))
     across = hubs.select("x", F.lag("x").over(Window.partitionBy("shingle").orderBy("x.size", "x.node")).alias("y"))
     within = shared.select(row.alias("x"), F.explode(F.array("before", "hub")).alias("y"))
     pairs = within.unionByName(across).where("x.node <> y.node").where(possible(percent))
-    return shared.select(*prefixes.columns), pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+
+
+def large_families(shared: DataFrame) -> DataFrame:
+    """``node, family, blocks`` of the sets in large families, which share an eighth of a prefix or more with common hubs.
+
+    Families only say what is compared in blocks; sets outside them, or in different ones, are compared pair by pair.
+    """
+    votes = shared.groupBy("node", "size", F.col("hub.node").alias("hub")).agg(F.count("*").alias("votes"))
+    near = components(votes.where("node <> hub and votes > 1 and votes * 32 >= size").select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    # The complement keeps families and components apart, which are both named by a node.
+    members = near.join(shared.select("node", "size").distinct(), "node").select("node", "size", F.bitwise_not("component").alias("family"))
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_SHINGLES)).alias("blocks")
+    large = members.groupBy("family").agg(F.count("*").alias("texts"), blocks).where(F.col("texts") >= FAMILY_TEXTS)
+    return written(members.join(large, "family").select("node", "family", "blocks"), "families")
+
+
+def shared_counts(left: pd.Series, right: pd.Series) -> np.ndarray:
+    """How many shingles each set on the left shares with each on the right."""
+    sides = [[np.frombuffer(own, np.uint64) for own in side] for side in (left, right)]
+    rows = [np.repeat(np.arange(len(side)), [len(own) for own in side]) for side in sides]
+    values = [np.concatenate(side) for side in sides]
+    both = np.intersect1d(*map(np.unique, values), assume_unique=True)
+    places = [np.searchsorted(both, own) for own in values]
+    found = [both[np.minimum(place, len(both) - 1)] == own if len(both) else np.zeros(len(own), bool) for place, own in zip(places, values, strict=True)]
+    counts = np.zeros((len(left), len(right)), dtype=np.float32)
+    for start in range(0, len(both), 4096):
+        parts = []
+        for side, row, place, known in zip(sides, rows, places, found, strict=True):
+            here = known & (place >= start) & (place < start + 4096)
+            part = np.zeros((len(side), min(4096, len(both) - start)), dtype=np.float32)
+            part[row[here], place[here] - start] = 1
+            parts.append(part)
+        counts += parts[0] @ parts[1].T
+    return counts
+
+
+def family_links(rows: DataFrame, families: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links ``a, b`` that connect what is similar within each large family; all its pairs are compared, none becomes a row."""
+    sets = shingle_sets(rows, size, bitmap_of(families, "node", 23), whole=True).where("own is not null").select("node", "n_shingles", "own")
+    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    members = written(sets.join(families, "node").dropDuplicates(["node"]).withColumn("block", block), "members")
+    dealt = members.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)"))).select(
+        "family", "node", "n_shingles", "own", "block", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")
+    )
+
+    def linked(pair: pd.DataFrame) -> pd.DataFrame:
+        left, right = (pair[pair["block"] == pair[end].iloc[0]] for end in ("one", "two"))
+        if left.empty or right.empty:
+            return pd.DataFrame({"a": [], "b": []}, dtype=np.int64)
+        sizes = np.add.outer(left["n_shingles"].to_numpy(), right["n_shingles"].to_numpy())
+        near = (100 + percent) * shared_counts(left["own"], right["own"]).astype(np.int64) >= percent * sizes
+        nodes = left["node"].to_numpy()
+        ends = zip((nodes, right["node"].to_numpy()), group_starts(near), strict=True)
+        return pd.concat([pd.DataFrame({"a": own[starts >= 0], "b": nodes[starts[starts >= 0]]}) for own, starts in ends])
+
+    return written(ordered(dealt.groupBy("family", "one", "two").applyInPandas(linked, "a long, b long")), "links")
 
 
-def remaining_pairs(shared: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """All pairs with a common prefix shingle that may be similar and lie in different components.
+def remaining_pairs(shared: DataFrame, members: DataFrame, families: DataFrame, percent: int) -> DataFrame:
+    """All pairs with a common prefix shingle that may be similar and lie in different components and families.
 
-    Of each shingle, the rows outside its largest component are held against all its rows.
+    Of each shingle, the rows outside its largest family or component are held against all its rows.
     """
     placed = written(
-        shared.join(members, "node", "left").withColumn("component", F.coalesce("component", "node")).dropDuplicates(["shingle", "node"]), "placed"
+        shared.select("shingle", "node", "size", "place")
+        .join(members, "node", "left")
+        .join(families.select("node", "family"), "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
+        .withColumn("family", F.coalesce("family", "component"))
+        .dropDuplicates(["shingle", "node"]),
+        "placed",
     )
-    sizes = placed.groupBy("shingle", "component").agg(F.count("*").alias("rows"))
+    sizes = placed.groupBy("shingle", "family").agg(F.count("*").alias("rows"))
     largest = written(
         sizes.groupBy("shingle")
-        .agg(F.max_by("component", F.struct("rows", "component")).alias("largest"), F.count("*").alias("components"))
-        .where("components > 1")
+        .agg(F.max_by("family", F.struct("rows", "family")).alias("largest"), F.count("*").alias("families"))
+        .where("families > 1")
         .select("shingle", "largest"),
         "largest",
     )
     apart = written(placed.join(largest, "shingle"), "apart")
-    outside = apart.where("component <> largest").alias("x")
-    pairs = outside.join(apart.alias("y"), F.expr(f"x.shingle = y.shingle and x.component <> y.component and {possible(percent)}"))
+    outside = apart.where("family <> largest").alias("x")
+    different = "x.shingle = y.shingle and x.component <> y.component and x.family <> y.family"
+    pairs = outside.join(apart.alias("y"), F.expr(f"{different} and {possible(percent)}"))
     return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
 
 
@@ -233,12 +306,14 @@ def similar_texts(
     alone, has no shingles and is linked with nothing. Rows with equal sets are linked; repeated rows stay repeated.
     """
     rows = texts(docs, id_column, text_column).select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    shared, pairs = first_pairs(prefix_rows(rows, shingle_words, percent, shingle_counts(rows, shingle_words)), percent)
+    shared = shared_rows(prefix_rows(rows, shingle_words, percent, shingle_counts(rows, shingle_words)))
+    families = large_families(shared)
     sets = written(shingle_sets(rows, shingle_words, bitmap_of(shared, "node", 23), whole=False), "sets")
     quarters = sets.where("own is not null").select("node", "n_shingles", F.col("own").alias("suffix")).dropDuplicates(["node"])
-    links = verified(pairs, rows, quarters, shingle_words, percent)
+    links = verified(first_pairs(shared, percent), rows, quarters, shingle_words, percent)
+    links = links.unionByName(family_links(rows, families, shingle_words, percent))
     members = components(links)
-    more = verified(remaining_pairs(shared, members, percent), rows, quarters, shingle_words, percent)
+    more = verified(remaining_pairs(shared, members, families, percent), rows, quarters, shingle_words, percent)
     if not more.isEmpty():
         members = components(links.unionByName(more))
     known = sets.select("doc_id", "text_hash", "n_shingles", "node").join(members, "node", "left").withColumn("component", F.coalesce("component", "node"))
