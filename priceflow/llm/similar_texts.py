@@ -2,8 +2,8 @@
 
 Every text is its set of shingles, put in one global order, rare ones first. Two sets of the wanted
 similarity share a shingle among the first few of each (the prefix), so only prefixes are joined. Length and
-position rule out most pairs before the sets are fetched, a suffix filter most of the rest before they are intersected, and
-each pair is verified once.
+position rule out many pairs, and small sketches of the sets nearly all others that aren't similar, while the prefixes are joined. So
+few pairs become rows, and each is verified once with the whole sets.
 
 Groups of thousands of copies would give millions of pairs that say the same. So the texts that share a
 prefix shingle are first compared along a star and a chain, which unites nearly all true groups. Large families, as of many
@@ -13,7 +13,7 @@ that is still apart is compared. No link between components is lost, and no grou
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -47,6 +47,17 @@ def shingles(column: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield own[np.diff(own, prepend=~own[:1]) != 0]
 
 
+def sketch_of(own: np.ndarray) -> np.ndarray:
+    """For each of some groups of hashes, whether the set has an odd number of them, as 64-bit words.
+
+    Two sets differ in at least as many shingles as their sketches differ in bits. There are at least as many groups as shingles, and
+    a sketch of half the length is the one half combined with the other.
+    """
+    bits = max(512, 1 << (len(own) - 1).bit_length())
+    odd = np.bincount((own & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
 def node_of(own: np.ndarray) -> int:
     """A 64-bit id of a set of shingles: equal sets are one node."""
     return int(mixed(np.array([mixed(own).sum() ^ np.uint64(len(own))], dtype=np.uint64)).view(np.int64)[0])
@@ -107,6 +118,21 @@ def possible(percent: int) -> str:
         and {100 + percent}L * ({most_shared}) >= {percent}L * (x.size + y.size)"""
 
 
+def close(percent: int) -> str:
+    """Whether the sketches of x and y let their sets be similar enough."""
+    short = " + ".join(f"bit_count(x.sketch[{k}] ^ y.sketch[{k}])" for k in range(8))
+    words = "least(size(x.sketch), size(y.sketch))"
+
+    def halved(side: str) -> str:
+        halves = f"slice({side}.sketch, 1, {words}), slice({side}.sketch, {words} + 1, {words})"
+        return f"if(size({side}.sketch) > {words}, zip_with({halves}, (p, q) -> p ^ q), {side}.sketch)"
+
+    long = f"aggregate(zip_with({halved('x')}, {halved('y')}, (p, q) -> bit_count(p ^ q)), 0, (sum, bits) -> sum + bits)"
+    # Similar sets differ in at most this share of their sizes, so their lengths are equal or one is twice the other.
+    differing = f"if(size(x.sketch) = 8 and size(y.sketch) = 8, {short}, {long})"
+    return f"{100 + percent}L * ({differing}) <= {100 - percent}L * (x.size + y.size)"
+
+
 def shared_rows(prefixes: DataFrame) -> DataFrame:
     """The prefix rows whose shingle several sets have, each with the row ``before`` it and the first one, the ``hub``."""
     row = F.struct("node", "size", "place")
@@ -119,12 +145,16 @@ def shared_rows(prefixes: DataFrame) -> DataFrame:
     return written(seen.where(several).drop("after"), "shared")
 
 
-def first_pairs(shared: DataFrame, percent: int) -> DataFrame:
-    """A star and a chain of pairs ``a, b`` among the rows of each shingle."""
+def first_pairs(shared: DataFrame, families: DataFrame, percent: int) -> DataFrame:
+    """A star and a chain of pairs ``a, b`` among the rows of each shingle, but none from the sets of large families.
+
+    Those are compared with each other in blocks, where a pair doesn't become a row.
+    """
     row = F.struct("node", "size", "place")
     hubs = shared.where("part > 0 and before is null").select("shingle", row.alias("x"))
     across = hubs.select("x", F.lag("x").over(Window.partitionBy("shingle").orderBy("x.size", "x.node")).alias("y"))
-    within = shared.select(row.alias("x"), F.explode(F.array("before", "hub")).alias("y"))
+    single = shared.join(families, "node", "left_anti")
+    within = single.select(row.alias("x"), F.explode(F.array("before", "hub")).alias("y"))
     pairs = within.unionByName(across).where("x.node <> y.node").where(possible(percent))
     return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
 
@@ -165,7 +195,7 @@ def shared_counts(left: pd.Series, right: pd.Series) -> np.ndarray:
 
 def family_links(rows: DataFrame, families: DataFrame, size: int, percent: int) -> DataFrame:
     """Links ``a, b`` that connect what is similar within each large family; all its pairs are compared, none becomes a row."""
-    sets = shingle_sets(rows, size, bitmap_of(families, "node", 23), whole=True).where("own is not null").select("node", "n_shingles", "own")
+    sets = shingle_sets(rows, size, bitmap_of(families, "node", 23)).where("own is not null").select("node", "n_shingles", "own")
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
     members = written(sets.join(families, "node").dropDuplicates(["node"]).withColumn("block", block), "members")
     dealt = members.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)"))).select(
@@ -185,7 +215,7 @@ def family_links(rows: DataFrame, families: DataFrame, size: int, percent: int)
     return written(ordered(dealt.groupBy("family", "one", "two").applyInPandas(linked, "a long, b long")), "links")
 
 
-def remaining_pairs(shared: DataFrame, members: DataFrame, families: DataFrame, percent: int) -> DataFrame:
+def remaining_pairs(shared: DataFrame, members: DataFrame, families: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """All pairs with a common prefix shingle that may be similar and lie in different components and families.
 
     Of each shingle, the rows outside its largest family or component are held against all its rows.
@@ -207,10 +237,10 @@ def remaining_pairs(shared: DataFrame, members: DataFrame, families: DataFrame,
         .select("shingle", "largest"),
         "largest",
     )
-    apart = written(placed.join(largest, "shingle"), "apart")
+    apart = written(placed.join(largest, "shingle").join(sketches.select("node", "sketch"), "node"), "apart")
     outside = apart.where("family <> largest").alias("x")
     different = "x.shingle = y.shingle and x.component <> y.component and x.family <> y.family"
-    pairs = outside.join(apart.alias("y"), F.expr(f"{different} and {possible(percent)}"))
+    pairs = outside.join(apart.alias("y"), F.expr(f"{different} and {possible(percent)} and {close(percent)}"))
     return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
 
 
@@ -221,61 +251,41 @@ def common(one: np.ndarray, other: np.ndarray) -> int:
     return int((merged[1:] == merged[:-1]).sum())
 
 
-def suffix(own: np.ndarray) -> np.ndarray:
-    """The quarter of a set with the smallest hashes, cut to 16 bits each: enough to rule out most pairs.
-
-    Values that fall together by the cut make the filter weaker, never wrong.
-    """
-    quarter = own[: np.searchsorted(own, np.uint64(1 << 62))]
-    return np.unique((quarter >> np.uint64(46)).astype(np.uint16))
-
-
-def may_be_similar(one: np.ndarray, other: np.ndarray, sizes: tuple[int, int], percent: int) -> bool:
-    """Suffix filter: what the quarters share, with all of the rest, bounds what the sets share."""
-    rest = min(size - len(part) for size, part in zip(sizes, (one, other), strict=True))
-    return (100 + percent) * (common(one, other) + rest) >= percent * sum(sizes)
-
-
 def similar(one: np.ndarray, other: np.ndarray, sizes: tuple[int, int], percent: int) -> bool:
     """Whether two whole sets reach the similarity."""
     return (100 + percent) * common(one, other) >= percent * sum(sizes)
 
 
-def compared(pairs: DataFrame, sets: DataFrame, column: str, kind: type, test: Callable[..., bool], percent: int) -> DataFrame:
-    """The pairs that pass a test of their nodes' sets in ``column``."""
-    one, other = (
-        sets.select(F.col("node").alias(end), F.struct("n_shingles", F.col(column).alias("own")).alias(side)) for end, side in (("a", "one"), ("b", "other"))
-    )
+def close_pairs(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The distinct pairs ``a, b`` whose sketches let them be similar enough."""
+    x, y = (sketches.select(F.col("node").alias(end), F.struct("size", "sketch").alias(side)) for end, side in (("a", "x"), ("b", "y")))
+    found = ordered(pairs).join(x, "a").alias("pair").join(y.alias("other"), F.expr(f"pair.b = other.b and {close(percent)}"))
+    return found.select("a", "pair.b")
+
+
+def verified(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs whose whole sets reach the similarity; each pair is looked at once. The sets are made again from the texts."""
+    pairs = written(ordered(pairs), "pairs")
+    if pairs.isEmpty():
+        return pairs
+    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b"))
+    sets = shingle_sets(rows, size, bitmap_of(nodes, "node", 23)).where("own is not null").dropDuplicates(["node"])
+    one, other = (sets.select(F.col("node").alias(end), F.struct("n_shingles", "own").alias(side)) for end, side in (("a", "one"), ("b", "other")))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             passed = []
             for sides in zip(batch.column("one").to_pylist(), batch.column("other").to_pylist(), strict=True):
-                owns = [np.frombuffer(side["own"], kind) for side in sides]
-                passed.append(test(*owns, tuple(side["n_shingles"] for side in sides), percent))
+                passed.append(similar(*(np.frombuffer(side["own"], np.uint64) for side in sides), tuple(side["n_shingles"] for side in sides), percent))
             yield batch.select(["a", "b"]).filter(pa.array(passed, pa.bool_()))
 
     return written(pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(keep, "a long, b long"), "compared")
 
 
-def verified(pairs: DataFrame, rows: DataFrame, quarters: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose sets reach the similarity; each pair is looked at once.
-
-    Whole sets are made again from the texts, and only for pairs that pass the suffix filter.
-    """
-    pairs = written(ordered(pairs), "pairs")
-    likely = compared(pairs, quarters, "suffix", np.uint16, may_be_similar, percent)
-    if likely.isEmpty():
-        return likely
-    nodes = likely.select(F.explode(F.array("a", "b")).alias("node"))
-    sets = shingle_sets(rows, size, bitmap_of(nodes, "node", 23), whole=True).where("own is not null")
-    return compared(likely, sets.select("node", "n_shingles", "own").dropDuplicates(["node"]), "own", np.uint64, similar, percent)
-
-
-def shingle_sets(rows: DataFrame, size: int, wanted: bytes, whole: bool) -> DataFrame:
+def shingle_sets(rows: DataFrame, size: int, wanted: bytes, whole: bool = True) -> DataFrame:
     """``doc_id, text_hash, n_shingles, node`` of every text.
 
-    Where the bitmap may name the node, ``own`` is its sorted set: the ``whole`` one, or the part for the suffix filter.
+    Where the bitmap may name the node, ``own`` is its ``whole`` sorted set, or else the sketch of it.
     """
     shared = rows.sparkSession.sparkContext.broadcast(wanted)
 
@@ -288,11 +298,12 @@ def shingle_sets(rows: DataFrame, size: int, wanted: bytes, whole: bool) -> Data
                 sizes.append(len(own))
                 nodes.append(node if len(own) else None)
                 asked = len(own) and chosen_bits(np.array([node]).view(np.uint64), bitmap)[0]
-                sets.append((own if whole else suffix(own)).tobytes() if asked else None)
-            arrays = [*batch.columns[:2], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(sets, pa.binary())]
+                sets.append((own.tobytes() if whole else sketch_of(own)) if asked else None)
+            arrays = [*batch.columns[:2], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(sets, pa.binary() if whole else pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "text_hash", "n_shingles", "node", "own"])
 
-    schema = T.StructType([*rows.schema.fields[:2], *T._parse_datatype_string("n_shingles long, node long, own binary").fields])
+    kind = "binary" if whole else "array<long>"
+    schema = T.StructType([*rows.schema.fields[:2], *T._parse_datatype_string(f"n_shingles long, node long, own {kind}").fields])
     return rows.mapInArrow(emit, schema)
 
 
@@ -309,11 +320,11 @@ def similar_texts(
     shared = shared_rows(prefix_rows(rows, shingle_words, percent, shingle_counts(rows, shingle_words)))
     families = large_families(shared)
     sets = written(shingle_sets(rows, shingle_words, bitmap_of(shared, "node", 23), whole=False), "sets")
-    quarters = sets.where("own is not null").select("node", "n_shingles", F.col("own").alias("suffix")).dropDuplicates(["node"])
-    links = verified(first_pairs(shared, percent), rows, quarters, shingle_words, percent)
+    sketches = sets.where("own is not null").select("node", F.col("n_shingles").alias("size"), F.col("own").alias("sketch")).dropDuplicates(["node"])
+    links = verified(close_pairs(first_pairs(shared, families, percent), sketches, percent), rows, shingle_words, percent)
     links = links.unionByName(family_links(rows, families, shingle_words, percent))
     members = components(links)
-    more = verified(remaining_pairs(shared, members, families, percent), rows, quarters, shingle_words, percent)
+    more = verified(remaining_pairs(shared, members, families, sketches, percent), rows, shingle_words, percent)
     if not more.isEmpty():
         members = components(links.unionByName(more))
     known = sets.select("doc_id", "text_hash", "n_shingles", "node").join(members, "node", "left").withColumn("component", F.coalesce("component", "node"))
